@@ -1,0 +1,60 @@
+"""Ordered rule lists turned into one native ``CASE WHEN`` chain.
+
+Classifiers in this library are data: an ordered list of ``(pattern, label)``
+pairs where the first matching pattern wins. Keeping them as data lets a team
+edit vocabularies without touching query code, and compiling them into a
+single ``when`` chain keeps the work inside Spark's generated code.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_match(subject: Column, rules: Iterable[tuple[str, str]],
+                default: Column | str | None = None) -> Column:
+    """Label of the first regex in ``rules`` found in ``subject``.
+
+    ``subject`` is usually already lower-cased; patterns are Java regexes
+    searched anywhere in the text (``rlike``).
+    """
+    expr = None
+    for pattern, label in rules:
+        cond = subject.rlike(pattern)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    otherwise = default if isinstance(default, Column) else F.lit(default)
+    if expr is None:
+        return otherwise
+    return expr.otherwise(otherwise)
+
+
+def first_like(subject: Column, rules: Iterable[tuple[Iterable[str], str]],
+               default: Column | str | None = None) -> Column:
+    """Like :func:`first_match` with SQL ``LIKE`` patterns; any pattern of a rule may match."""
+    expr = None
+    for patterns, label in rules:
+        cond = None
+        for p in patterns:
+            c = subject.like(p)
+            cond = c if cond is None else (cond | c)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    otherwise = default if isinstance(default, Column) else F.lit(default)
+    if expr is None:
+        return otherwise
+    return expr.otherwise(otherwise)
+
+
+def literal_map(mapping: Mapping[str, str]) -> Column:
+    """A ``map<string,string>`` literal built from a Python mapping."""
+    items = []
+    for k, v in mapping.items():
+        items.extend([F.lit(k), F.lit(v)])
+    return F.create_map(*items)
+
+
+def lookup(mapping: Mapping[str, str], key: Column) -> Column:
+    """Value of ``key`` in a literal map, NULL when absent (or key NULL)."""
+    return F.try_element_at(literal_map(mapping), key)

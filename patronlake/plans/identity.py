@@ -215,3 +215,28 @@ def match_report(xref: DataFrame) -> DataFrame:
 
 def identity_match_report(spark, root: str) -> DataFrame:
     return match_report(identity_xref(spark, root))
+
+
+# --------------------------------------------------------------------- run
+def run_identity_resolution(spark, raw: RawTables, warehouse_root: str) -> DataFrame:
+    """Rebuild current CRM contacts, resolve identities and publish the
+    cross-reference and person tables (full replace), then report coverage.
+
+    Each published table is read back before the next step, which cuts the
+    lineage: the report scans the written cross-reference instead of
+    recomputing the whole match, and a lost executor only repeats one step.
+    Ids are pure functions of the input, so a second run over unchanged input
+    writes identical tables.
+    """
+    from patronlake.sources.sinks import SnapshotTable
+    crm = SnapshotTable(spark, f"{warehouse_root}/crm_contacts_latest").publish(
+        current_crm_contacts(raw.crm_contact_versions))
+    xref = SnapshotTable(spark, f"{warehouse_root}/contact_source_xref").publish(
+        resolve_identities(identity_records_from(raw, crm)))
+    SnapshotTable(spark, f"{warehouse_root}/unified_contacts").publish(unify_persons(xref))
+    return match_report(xref)
+
+
+def identity_resolution_run(spark, root: str) -> DataFrame:
+    from patronlake.session import fresh_path
+    return run_identity_resolution(spark, RawTables(spark, root), fresh_path(spark, "warehouse"))

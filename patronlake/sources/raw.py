@@ -28,18 +28,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RawTables:
     """Lazy accessor for the landed tables under one root folder.
 
-    ``raw.site_users`` reads ``<root>/site_users.parquet``. Each attribute read
-    builds a new scan; Spark reuses identical scans inside one plan.
+    ``raw.site_users`` reads ``<root>/site_users.parquet`` once per accessor.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        # One scan object per table: repeated uses share it, so identical
+        # sub-plans are recognised and their shuffles reused within a query.
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]

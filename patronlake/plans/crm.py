@@ -126,3 +126,39 @@ def current_crm_deals(deal_log: DataFrame) -> DataFrame:
         association_ids(F.col("associations_json"), "contacts").alias("contact_ids"),
         association_ids(F.col("associations_json"), "companies").alias("company_ids"),
     )
+
+
+def crm_companies_latest_from(company_log: DataFrame) -> DataFrame:
+    return current_crm_companies(company_log)
+
+
+def crm_deals_latest_from(deal_log: DataFrame) -> DataFrame:
+    return current_crm_deals(deal_log)
+
+
+def deal_fact(deals: DataFrame, crm_contacts: DataFrame, crm_companies: DataFrame,
+              dim_contact: DataFrame, dim_company: DataFrame) -> DataFrame:
+    """Each current deal with its first associated contact resolved to a
+    person key by e-mail and its first company resolved to a directory key by
+    name; the full id lists are kept.
+
+    Directory names can repeat, so the most recently modified record per name
+    is used; every lookup side is reduced to one row per key before joining.
+    """
+    from patronlake.plans.companies import match_name
+    first = deals.select("*", F.get(F.col("contact_ids"), 0).alias("_contact"),
+                         F.get(F.col("company_ids"), 0).alias("_company"))
+    contact_email = crm_contacts.select(F.col("crm_contact_id").alias("_contact"), F.col("email").alias("_email"))
+    person = dim_contact.select(F.col("email").alias("_email"), "contact_key")
+    company_name = crm_companies.select(F.col("crm_company_id").alias("_company"),
+                                        F.col("match_name").alias("_match"))
+    directory = latest_per_key(dim_company.select("company_key", "last_modified_date",
+                                                  match_name(F.col("name")).alias("_match")),
+                               ["_match"], [F.col("last_modified_date"), F.col("company_key")], ["company_key"])
+    j = (first.join(contact_email, "_contact", "left").join(person, "_email", "left")
+         .join(company_name, "_company", "left").join(directory, "_match", "left"))
+    return j.select("crm_deal_id", "deal_name", "amount", "pipeline", "deal_stage", "deal_type", "is_closed",
+                    "is_closed_won", "probability", "forecast_amount", "close_date",
+                    F.col("_contact").alias("primary_contact_id"), "contact_key",
+                    F.col("_company").alias("primary_company_id"), "company_key",
+                    "contact_ids", "company_ids", "created_at", "modified_at")

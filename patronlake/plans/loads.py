@@ -347,3 +347,31 @@ def data_quality_checks(spark, root: str) -> DataFrame:
         "dim_date": date_dimension(spark),
         "fact_orders": fact_orders_from(spark, root),
     })
+
+
+# ---------------------------------------------------------------- payments
+PAYMENTS_FLOOR = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def land_payments(spark: SparkSession, payloads: DataFrame, table_root: str) -> DataFrame:
+    """Land gateway payments created at or after the table's newest creation
+    time (floored at 2000-01-01), flattened, one row per payment id, upserted
+    by id into a new committed snapshot.
+
+    Later changes to payments older than the high-water mark are not seen;
+    the mark is one aggregated value of the current table.
+    """
+    from patronlake.operators.core import latest_per_key, upsert_by_key
+    from patronlake.sources.landing import PAYMENT_COLUMNS, flatten_payments
+    table = SnapshotTable(spark, table_root)
+    current = table.read()
+    mark = None
+    if current is not None:
+        mark = current.agg(F.max("created_at").alias("m")).first()["m"]
+    mark = mark or PAYMENTS_FLOOR
+    flat = flatten_payments(payloads).where(F.col("created_at") >= F.lit(mark).cast("timestamp"))
+    cols = [c for c in PAYMENT_COLUMNS if c != "id"]
+    batch = latest_per_key(flat, ["id"], [F.col("created_at"), F.col("raw_payload")], cols) \
+        .select(*PAYMENT_COLUMNS)
+    merged = batch if current is None else upsert_by_key(current.select(*PAYMENT_COLUMNS), batch, ["id"])
+    return table.publish(merged)

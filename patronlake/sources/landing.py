@@ -113,3 +113,105 @@ def clean_ticket_history(lines: DataFrame) -> DataFrame:
     keep = (F.coalesce(is_valid_email(F.col("email")), F.lit(False))
             & ~F.col("email").contains("test") & ~F.col("email").contains("example"))
     return rows.where(keep)
+
+
+# ------------------------------------------------------- survey responses
+# Canonical survey columns and the question labels (lower-cased, in order of
+# preference) that fill each; the first alias with an answer wins.
+RESPONSE_ALIASES = {
+    "first_name": ("first name", "first", "given name"),
+    "last_name": ("last name", "last", "surname"),
+    "email": ("email", "email address", "personal email", "your email"),
+    "work_email": ("work email", "official mail", "official email", "business email"),
+    "phone": ("phone", "phone number", "mobile", "mobile number", "contact number"),
+    "whatsapp_number": ("whatsapp", "whatsapp number"),
+    "company_name": ("company name", "company", "organisation", "organization", "startup name"),
+    "designation": ("designation", "job title", "title", "role"),
+    "seniority": ("seniority", "seniority level", "level"),
+    "linkedin_url": ("linkedin profile", "linkedin", "linkedin url"),
+    "revenue_fy24": ("revenue fy24", "fy24 revenue"),
+    "revenue_fy25": ("revenue fy25", "fy25 revenue"),
+    "funding": ("funding", "total funding", "funding raised"),
+    "valuation": ("valuation",),
+    "team_size": ("team size", "employees", "number of employees"),
+    "city": ("city", "location", "town"),
+    "sector": ("sector", "industry", "vertical"),
+}
+
+
+def flatten_form_responses(responses: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """One row per completed, non-draft survey response with seventeen
+    canonical columns and every answer kept as JSON.
+
+    ``responses``: response_id, form_id, submitted_at, is_completed, is_draft.
+    ``answers``: response_id, question_id, answer, formatted_answer, position.
+    ``questions``: form_id, question_id, title (a small table, joined by
+    equality so Spark may broadcast it). The formatted answer is preferred; a
+    label answered twice keeps its last answer.
+    """
+    kept = responses.where(F.coalesce(F.col("is_completed"), F.lit(False))
+                           & ~F.coalesce(F.col("is_draft"), F.lit(False)))
+    a = (answers.join(kept.select("response_id", "form_id"), "response_id")
+         .join(questions, ["form_id", "question_id"], "left")
+         .select("response_id", F.coalesce(F.col("title"), F.col("question_id")).alias("label"),
+                 F.coalesce(F.when(F.col("formatted_answer") != "", F.col("formatted_answer")),
+                            F.col("answer")).alias("value"), "position"))
+    per_label = a.groupBy("response_id", "label").agg(F.max_by("value", "position").alias("value"))
+    low = F.lower(F.trim(F.col("label")))
+    picks = []
+    for column, aliases in RESPONSE_ALIASES.items():
+        rank = None
+        for i, alias in enumerate(aliases):
+            cond = (low == alias) & F.col("value").isNotNull() & (F.col("value") != "")
+            rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
+        picks.append(F.min_by(F.col("value"), rank).alias(column))
+    wide = per_label.groupBy("response_id").agg(
+        *picks, F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "value")))))
+        .alias("all_answers_json"))
+    return kept.select("response_id", "form_id", "submitted_at").join(wide, "response_id", "left")
+
+
+# ---------------------------------------------------------------- payments
+PAYMENT_SCHEMA = (
+    "struct<id: string, order_id: string, amount: bigint, amount_refunded: bigint, fee: bigint, tax: bigint, "
+    "currency: string, status: string, captured: boolean, method: string, email: string, contact: string, "
+    "notes: struct<email: string, first_name: string, last_name: string, phone: string, wc_order_id: string>, "
+    "card: struct<last4: string, network: string, issuer: string>, vpa: string, bank: string, "
+    "error_code: string, error_description: string, created_at: bigint>")
+
+PAYMENT_COLUMNS = (
+    "id", "order_id", "amount_inr", "amount_refunded_inr", "fee_inr", "tax_inr", "currency", "status",
+    "captured", "method", "email", "contact_phone", "notes_email", "notes_first_name", "notes_last_name",
+    "notes_phone", "notes_wc_order_id", "card_last4", "card_network", "card_issuer", "vpa", "bank",
+    "error_code", "error_description", "created_at_unix", "created_at", "raw_payload",
+)
+
+
+def flatten_payments(payloads: DataFrame) -> DataFrame:
+    """Typed payment rows from raw gateway JSON (column ``payload``).
+
+    Minor units become rupees; a missing amount is 0 while a zero fee or tax
+    is NULL; e-mails are lower-cased; epoch seconds become timestamps.
+    """
+    p = payloads.select(F.from_json(F.col("payload"), PAYMENT_SCHEMA).alias("p"), F.col("payload"))
+
+    def rupees(c):
+        return (c.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+    return p.select(
+        F.col("p.id").alias("id"), F.col("p.order_id").alias("order_id"),
+        F.coalesce(rupees(F.col("p.amount")), F.lit(0).cast("decimal(18,2)")).alias("amount_inr"),
+        F.coalesce(rupees(F.col("p.amount_refunded")), F.lit(0).cast("decimal(18,2)")).alias("amount_refunded_inr"),
+        F.when(F.col("p.fee") != 0, rupees(F.col("p.fee"))).alias("fee_inr"),
+        F.when(F.col("p.tax") != 0, rupees(F.col("p.tax"))).alias("tax_inr"),
+        F.col("p.currency").alias("currency"), F.col("p.status").alias("status"),
+        F.col("p.captured").alias("captured"), F.col("p.method").alias("method"),
+        F.lower(F.col("p.email")).alias("email"), F.col("p.contact").alias("contact_phone"),
+        F.lower(F.col("p.notes.email")).alias("notes_email"),
+        F.col("p.notes.first_name").alias("notes_first_name"), F.col("p.notes.last_name").alias("notes_last_name"),
+        F.col("p.notes.phone").alias("notes_phone"), F.col("p.notes.wc_order_id").alias("notes_wc_order_id"),
+        F.col("p.card.last4").alias("card_last4"), F.col("p.card.network").alias("card_network"),
+        F.col("p.card.issuer").alias("card_issuer"), F.col("p.vpa").alias("vpa"), F.col("p.bank").alias("bank"),
+        F.col("p.error_code").alias("error_code"), F.col("p.error_description").alias("error_description"),
+        F.col("p.created_at").alias("created_at_unix"),
+        F.timestamp_seconds(F.col("p.created_at")).alias("created_at"), F.col("payload").alias("raw_payload"))

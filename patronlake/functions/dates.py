@@ -17,6 +17,15 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of an instant's UTC wall clock, whatever the
+    session time zone."""
+    secs = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86400))
+    clock = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"), (F.pmod(secs, 3600) / 60).cast("int"),
+                            F.pmod(secs, 60).cast("int"))
+    return F.when(ts.isNotNull(), F.concat_ws(" ", F.date_format(utc_date(ts), "yyyy-MM-dd"), clock))
+
+
 def date_key(d: Column) -> Column:
     """``yyyyMMdd`` integer of a date (NULL stays NULL)."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

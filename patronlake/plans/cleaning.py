@@ -225,3 +225,71 @@ def classify_form_names(spark, root: str) -> DataFrame:
     return forms.select("form_id", "form_name", taxonomy.form_category(n).alias("category"),
                         taxonomy.form_subcategory(n).alias("subcategory"),
                         taxonomy.form_edition(n).alias("edition"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state what the audits above return; tests compare the two.
+_TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+_VALID = "'^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{2,}$'"
+
+EMAIL_AUDIT_SQL = f"""
+WITH src AS (
+  SELECT 'site' AS source, user_email AS raw_email FROM site_users
+  UNION ALL SELECT 'mail', email_addr FROM mail_people
+  UNION ALL SELECT 'store', billing_email FROM store_order_lines)
+SELECT source, raw_email, lower({_TRIM.format('raw_email')}) AS email_norm,
+       coalesce(regexp_matches(lower({_TRIM.format('raw_email')}), {_VALID}), false) AS is_valid,
+       count(*)::BIGINT AS rows
+FROM src WHERE raw_email IS NOT NULL GROUP BY source, raw_email
+"""
+
+USER_TYPE_AUDIT_SQL = """
+SELECT DISTINCT attribute_value AS raw_user_type,
+  CASE WHEN attribute_value IS NULL OR regexp_replace(attribute_value, '^\\s+|\\s+$', '', 'g') = '' THEN NULL
+       ELSE CASE replace(attribute_value, '_', ' ')
+         WHEN 'Early Stage Startups' THEN 'Early Stage Startup'
+         WHEN 'Growth Stage Startups' THEN 'Growth Stage Startup'
+         WHEN 'Growth Stage Startup' THEN 'Growth Stage Startup'
+         WHEN 'Late Stage Startups' THEN 'Late Stage Startup'
+         WHEN 'Listed Startups' THEN 'Listed Startup'
+         WHEN 'Indian Corporates' THEN 'Indian Corporate'
+         WHEN 'Investors' THEN 'Investor'
+         ELSE replace(attribute_value, '_', ' ') END END AS user_type
+FROM mail_attributes WHERE attribute_name = 'User_Type'
+"""
+
+_PHONE_LIST = ", ".join(f"'{p}'" for p in (
+    "+919999999999", "+910000000000", "+911111111111", "+919999988888", "+919999999990",
+    "+919999999991", "+919999999998", "+919999900000", "+919999911111", "+919999990000"))
+
+PHONE_AUDIT_SQL = f"""
+WITH v AS (
+  SELECT meta_value AS raw FROM site_usermeta WHERE meta_key = 'billing_phone'
+  UNION SELECT billing_phone FROM store_order_lines
+  UNION SELECT attribute_value FROM mail_attributes WHERE attribute_name = 'Phone Number'),
+d AS (SELECT raw, regexp_replace(regexp_replace(raw, '[\\s\\-().+]', '', 'g'), '^0+', '') AS d,
+             regexp_replace(raw, '[\\s\\-().+]', '', 'g') AS dz FROM v WHERE raw IS NOT NULL),
+e AS (SELECT raw,
+  CASE WHEN regexp_matches(d, '^91[6-9][0-9]{{9}}$') THEN '+' || d
+       WHEN regexp_matches(d, '^[6-9][0-9]{{9}}$') THEN '+91' || d END AS e164,
+  CASE WHEN regexp_matches(dz, '^91[6-9][0-9]{{9}}$') THEN '+' || dz
+       WHEN regexp_matches(dz, '^[6-9][0-9]{{9}}$') THEN '+91' || dz END AS crm FROM d)
+SELECT raw AS raw_phone, e164,
+  CASE WHEN e164 IN ({_PHONE_LIST}) OR length(regexp_replace(e164, '[^0-9]', '', 'g')) < 10 THEN NULL
+       ELSE e164 END AS phone,
+  crm AS crm_e164
+FROM e
+"""
+
+LINKEDIN_AUDIT_SQL = """
+WITH v AS (
+  SELECT meta_value AS raw FROM site_usermeta WHERE meta_key IN ('linkedin_profile', 'linked_in', 'linkedin')
+  UNION SELECT linkedin_url FROM crm_contact_versions),
+s AS (SELECT raw, lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS low FROM v WHERE raw IS NOT NULL),
+t AS (SELECT raw, regexp_extract(low, 'linkedin\\.com/in/([^/?#]*)', 1) AS strict,
+             regexp_replace(regexp_replace(low, 'https?://(www\\.)?linkedin\\.com/in/', '', 'g'), '[/?].*$', '', 's')
+               AS legacy FROM s)
+SELECT raw AS raw_url, CASE WHEN length(strict) > 2 THEN strict END AS strict_slug,
+       CASE WHEN length(legacy) > 2 THEN legacy END AS legacy_slug FROM t
+"""

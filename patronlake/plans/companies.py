@@ -236,3 +236,73 @@ def person_portfolio(investors: DataFrame, investments: DataFrame, rounds: DataF
     out = persons.join(rounds_n, "investor_id").join(companies_n, "investor_id")
     return out.select(F.regexp_replace(F.col("investor_id"), r"^P-", "").alias("person_id"),
                       F.col("name").alias("investor_name"), "rounds", "companies")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables stating what the queries above return.
+_TAGS = ("list_filter(list_transform(string_split(coalesce({}, ''), ','), "
+         "lambda s: regexp_replace(s, '^\\s+|\\s+$', '', 'g')), lambda s: s <> '')")
+
+DIM_COMPANY_SQL = f"""
+WITH t AS (SELECT *, {_TAGS.format('tags')} AS tl FROM directory_companies)
+SELECT row_number() OVER (ORDER BY company_uuid)::BIGINT AS company_key, company_uuid, name,
+  lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS match_name,
+  regexp_replace(website, '^https?://', '') AS website_domain, sector, sub_sector, city,
+  CASE WHEN founded_year <> 0 THEN founded_year END AS founded_year, total_funding_inr,
+  coalesce(total_funding_inr > 0, false) AS is_funded, tl AS tag_list,
+  list_contains(list_transform(tl, lambda x: lower(x)), 'unicorn') AS is_unicorn,
+  list_contains(list_transform(tl, lambda x: lower(x)), 'soonicorn') AS is_soonicorn,
+  list_contains(list_transform(tl, lambda x: lower(x)), 'profitable') AS is_profitable
+FROM t
+"""
+
+COMPANY_OVERVIEW_SQL = f"""
+WITH d AS ({DIM_COMPANY_SQL})
+SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE is_funded)::BIGINT AS funded,
+  count(*) FILTER (WHERE is_profitable)::BIGINT AS profitable,
+  count(*) FILTER (WHERE is_unicorn)::BIGINT AS unicorns, count(*) FILTER (WHERE is_soonicorn)::BIGINT AS soonicorns
+FROM d
+"""
+
+SCREEN_COMPANIES_SQL = f"""
+WITH d AS ({DIM_COMPANY_SQL}),
+m AS (SELECT * FROM d WHERE contains(lower(sector), 'tech') AND is_unicorn)
+SELECT company_uuid, name, sector, total_funding_inr, (SELECT count(*) FROM m)::BIGINT AS matches
+FROM m ORDER BY total_funding_inr DESC NULLS LAST, company_uuid LIMIT 500
+"""
+
+INVESTOR_LISTS_SQL = f"""
+WITH x AS (SELECT company_uuid, list_sort(list_distinct({_TAGS.format('key_investors')})) AS inv
+           FROM directory_companies)
+SELECT company_uuid, inv AS investors, len(inv)::INT AS investor_count FROM x WHERE len(inv) > 0
+"""
+
+TAGS_BY_FUNDING_SQL = f"""
+WITH t AS (SELECT unnest(list_distinct({_TAGS.format('tags')})) AS tag,
+                  coalesce(total_funding_inr, 0) AS amount FROM directory_companies)
+SELECT tag, count(*)::BIGINT AS companies, sum(amount)::DECIMAL(18,2) AS funding FROM t
+GROUP BY tag ORDER BY funding DESC, companies DESC, tag LIMIT 15
+"""
+
+FUNDING_SUMMARY_SQL = """
+WITH r AS (SELECT l_suppkey AS company_id, CAST(l_extendedprice AS DECIMAL(18,2)) AS amount,
+                  CAST(l_shipdate AS DATE) AS round_date, l_returnflag AS stage, l_linestatus AS round_type
+           FROM lineitem WHERE l_extendedprice IS NOT NULL),
+t AS (SELECT company_id, sum(amount) AS total_raised, count(*) AS rounds, max(round_date) AS last_round_date
+      FROM r GROUP BY company_id)
+SELECT t.company_id, t.total_raised::DECIMAL(38,2) AS total_raised, t.rounds::BIGINT AS rounds,
+       t.last_round_date, max(r.stage) AS last_stage, max(r.round_type) AS last_round_type
+FROM t JOIN r ON r.company_id = t.company_id AND r.round_date = t.last_round_date
+GROUP BY t.company_id, t.total_raised, t.rounds, t.last_round_date
+"""
+
+PREFERRED_FINANCIALS_SQL = """
+SELECT l_suppkey AS company_id,
+  CASE WHEN l_linestatus = 'F' THEN 'consolidated' ELSE 'standalone' END AS kind,
+  CAST(l_shipdate AS DATE) AS as_of, CAST(l_extendedprice AS DECIMAL(18,2)) AS revenue,
+  CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) AS profit,
+  CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) > 0 AS is_profitable
+FROM lineitem
+QUALIFY row_number() OVER (PARTITION BY l_suppkey
+  ORDER BY (l_linestatus = 'F') DESC, CAST(l_shipdate AS DATE) DESC, l_orderkey DESC, l_linenumber DESC) = 1
+"""

@@ -162,3 +162,26 @@ def deal_fact(deals: DataFrame, crm_contacts: DataFrame, crm_companies: DataFram
                     F.col("_contact").alias("primary_contact_id"), "contact_key",
                     F.col("_company").alias("primary_company_id"), "company_key",
                     "contact_ids", "company_ids", "created_at", "modified_at")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement over the landed log stating what crm_contacts_latest returns.
+CRM_CONTACTS_LATEST_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, _ingested_at DESC) AS rn
+  FROM crm_contact_versions),
+cur AS (SELECT *, regexp_replace(phone, '[\\s\\-().+]', '', 'g') AS d FROM r
+        WHERE rn = 1 AND NOT coalesce(archived, false))
+SELECT id AS crm_contact_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email, first_name, last_name,
+  trim(coalesce(first_name, '') || ' ' || coalesce(last_name, '')) AS full_name, phone AS phone_raw,
+  CASE WHEN regexp_matches(d, '^91[6-9][0-9]{9}$') THEN '+' || d
+       WHEN regexp_matches(d, '^[6-9][0-9]{9}$') THEN '+91' || d END AS phone_e164,
+  regexp_replace(regexp_replace(lower(regexp_replace(linkedin_url, '^\\s+|\\s+$', '', 'g')),
+                 'https?://(www\\.)?linkedin\\.com/in/', '', 'g'), '[/?].*$', '', 's') AS linkedin_slug,
+  job_title, company_name, lifecycle_stage, lead_status,
+  TRY_CAST(json_extract_string(properties_json, '$.hubspotscore') AS DECIMAL(18,2)) AS crm_score,
+  owner_id,
+  coalesce(TRY(json_extract_string(associations_json, '$.companies.results[*].id')), []::VARCHAR[]) AS company_ids,
+  created_at, modified_at
+FROM cur
+"""

@@ -269,3 +269,20 @@ def pivot_entries(form_entries: DataFrame, form_entry_meta: DataFrame,
 def pivot_form_entries(spark, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return pivot_entries(raw.form_entries, raw.form_entry_meta, raw.form_definitions)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement over the landed answers stating what detect_form_fields returns.
+DETECTED_FIELDS_SQL = """
+WITH s AS (
+  SELECT form_id, meta_key, count(*) AS total,
+         count(*) FILTER (WHERE regexp_matches(meta_value, '@[A-Za-z0-9.\\-]+\\.')) AS em,
+         count(*) FILTER (WHERE contains(lower(meta_value), 'linkedin.com/in/')) AS li
+  FROM form_entry_meta GROUP BY ALL),
+c AS (
+  SELECT form_id, 'email' AS kind, meta_key, em AS matches, total FROM s WHERE total > 50 AND em > 0.5 * total
+  UNION ALL
+  SELECT form_id, 'linkedin', meta_key, li, total FROM s WHERE total > 20 AND li >= 0.7 * total)
+SELECT form_id, kind, meta_key, matches::BIGINT AS matches, total::BIGINT AS total FROM c
+QUALIFY row_number() OVER (PARTITION BY form_id, kind ORDER BY matches DESC, meta_key ASC) = 1
+"""

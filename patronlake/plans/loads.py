@@ -375,3 +375,12 @@ def land_payments(spark: SparkSession, payloads: DataFrame, table_root: str) ->
         .select(*PAYMENT_COLUMNS)
     merged = batch if current is None else upsert_by_key(current.select(*PAYMENT_COLUMNS), batch, ["id"])
     return table.publish(merged)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement stating the per-day report of the event sink (UTC session).
+METRICS_BY_DAY_SQL = """
+SELECT CAST(created_at AS DATE) AS event_date, count(*)::BIGINT AS events,
+       count(DISTINCT delivery_id)::BIGINT AS deliveries, (count(*) FILTER (WHERE metric = 'opened'))::BIGINT AS opens
+FROM mail_metrics GROUP BY 1
+"""

@@ -32,14 +32,19 @@ TOUCHPOINT_COLUMNS = (
 )
 
 
-def touchpoints(mail_deliveries: DataFrame, mail_metrics: DataFrame, xref: DataFrame) -> DataFrame:
+def touchpoints(mail_deliveries: DataFrame, mail_metrics: DataFrame, xref: DataFrame | None) -> DataFrame:
     """One row per delivery with seven event flags, channel, date key and the
-    unified person of its marketing profile. Events of unknown deliveries are
-    ignored; campaign names fall back to the newsletter id."""
+    unified person of its marketing profile (left NULL when ``xref`` is None).
+    Events of unknown deliveries are ignored; campaign names fall back to the
+    newsletter id."""
     flags = delivery_flags(mail_metrics)
-    persons = (xref.where(F.col("source_system") == "mail")
-               .select(F.col("source_id").alias("internal_customer_id"), "unified_contact_id"))
-    d = mail_deliveries.join(flags, "delivery_id", "left").join(persons, "internal_customer_id", "left")
+    d = mail_deliveries.join(flags, "delivery_id", "left")
+    if xref is None:
+        d = d.withColumn("unified_contact_id", F.lit(None).cast("string"))
+    else:
+        persons = (xref.where(F.col("source_system") == "mail")
+                   .select(F.col("source_id").alias("internal_customer_id"), "unified_contact_id"))
+        d = d.join(persons, "internal_customer_id", "left")
     return d.select(
         F.col("delivery_id").alias("touchpoint_id"), "internal_customer_id", "unified_contact_id",
         ts_date_key(F.col("created_at")).alias("activity_date_key"), "campaign_id", "newsletter_id",
@@ -91,9 +96,8 @@ def email_funnel(tp: DataFrame) -> DataFrame:
 
 def report_email_funnel(spark, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    # The funnel needs only the flags; the person link is not read, and Catalyst
-    # prunes the identity branch away.
-    return email_funnel(touchpoints_from(raw))
+    # The funnel needs only the flags, so the person link is not built.
+    return email_funnel(touchpoints(raw.mail_deliveries, raw.mail_metrics, None))
 
 
 # ---------------------------------------------------------- audience reports
@@ -163,3 +167,32 @@ def approx_reach(mail_metrics: DataFrame, exact_below: int = 1000, rsd: float =
 
 def approx_newsletter_reach(spark, root: str) -> DataFrame:
     return approx_reach(RawTables(spark, root).mail_metrics)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables stating what the reports return
+# (the session time zone of the DuckDB connection is UTC).
+EMAIL_FUNNEL_SQL = """
+WITH f AS (
+  SELECT delivery_id, max((metric = 'sent')::INT) AS sent, max((metric = 'delivered')::INT) AS delivered,
+         max((metric = 'opened')::INT) AS opened, max((metric = 'clicked')::INT) AS clicked,
+         max((metric = 'bounced')::INT) AS bounced
+  FROM mail_metrics GROUP BY delivery_id),
+t AS (SELECT coalesce(f.sent, 0) AS sent, coalesce(f.delivered, 0) AS delivered, coalesce(f.opened, 0) AS opened,
+             coalesce(f.clicked, 0) AS clicked, coalesce(f.bounced, 0) AS bounced
+      FROM mail_deliveries d LEFT JOIN f ON f.delivery_id = d.delivery_id),
+s AS (SELECT sum(sent)::BIGINT AS sent, sum(delivered)::BIGINT AS delivered, sum(opened)::BIGINT AS opened,
+             sum(clicked)::BIGINT AS clicked, sum(bounced)::BIGINT AS bounced FROM t)
+SELECT *, CASE WHEN delivered = 0 THEN 0.0 ELSE 100.0 * opened / delivered END AS open_rate_pct,
+          CASE WHEN delivered = 0 THEN 0.0 ELSE 100.0 * clicked / delivered END AS click_rate_pct,
+          CASE WHEN sent = 0 THEN 0.0 ELSE 100.0 * bounced / sent END AS bounce_rate_pct
+FROM s
+"""
+
+NEWSLETTER_REACH_SQL = """
+SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month, newsletter_id,
+       count(DISTINCT internal_customer_id)::BIGINT AS openers_estimate
+FROM mail_metrics
+WHERE metric = 'opened' AND newsletter_id IS NOT NULL AND internal_customer_id IS NOT NULL
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.contact import normalize_email
-from patronlake.functions.dates import ts_date_key
+from patronlake.functions.dates import ts_date_key, utc_text
 from patronlake.session import fresh_path
 from patronlake.sources.landing import clean_ticket_history, merge_store_orders, type_store_lines, TICKET_COLUMNS
 from patronlake.sources.raw import RawTables
@@ -49,7 +49,7 @@ def stable_order_key(order_id, product_name, order_date):
     """The numeric order id, else the first 15 hex digits of an MD5 of the line
     identity read as an integer (always non-negative)."""
     text = F.concat_ws("|", F.coalesce(order_id, F.lit("")), F.coalesce(product_name, F.lit("")),
-                       F.coalesce(F.date_format(order_date, "yyyy-MM-dd HH:mm:ss"), F.lit("")))
+                       F.coalesce(utc_text(order_date), F.lit("")))
     hashed = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
     return F.when(order_id.rlike(r"^[0-9]+$"), order_id.try_cast("bigint")).otherwise(hashed)
 
@@ -173,3 +173,123 @@ def order_status_distribution(fact: DataFrame) -> DataFrame:
 
 def report_order_status(spark, root: str) -> DataFrame:
     return order_status_distribution(fact_orders_from(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed store lines stating what the order table,
+# the order fact and the order reports return (UTC session).
+def _cell(c: str) -> str:
+    return f"nullif(regexp_replace(replace({c}, chr(0), ''), '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _amount(c: str) -> str:
+    return f"TRY_CAST(nullif(regexp_replace({_cell(c)}, '[₹,\\s]', '', 'g'), '') AS DECIMAL(18,2))"
+
+
+def _ts(c: str) -> str:
+    t = _cell(c)
+    return f"""coalesce(
+      CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
+           THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_matches({t}, '^\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}$')
+           THEN try_strptime({t}, '%d/%m/%Y %H:%M') END,
+      CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}[+-]\\d{{2}}:\\d{{2}}$')
+           THEN CAST(try_strptime({t}, '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMP) END,
+      CASE WHEN regexp_matches({t}, '^\\d{{13}}$') THEN make_timestamp(CAST({t} AS BIGINT) * 1000) END,
+      CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime({t}, '%Y-%m-%d') END)"""
+
+
+STORE_ORDERS_SQL = f"""
+WITH typed AS (
+  SELECT {_cell('source_store')} AS source_store, {_cell('order_id')} AS order_id,
+    {_cell('product_id')} AS product_id, {_ts('order_date')} AS order_date, {_ts('date_paid')} AS date_paid,
+    {_cell('order_status')} AS order_status, {_amount('order_total_inr')} AS order_total_inr,
+    {_amount('item_total_inr')} AS item_total_inr, {_amount('discount_amount')} AS discount_amount,
+    {_amount('refund_total')} AS refund_total, lower({_cell('billing_email')}) AS billing_email,
+    {_cell('billing_first_name')} AS billing_first_name, {_cell('billing_last_name')} AS billing_last_name,
+    {_cell('billing_phone')} AS billing_phone, {_cell('billing_company')} AS billing_company,
+    {_cell('billing_city')} AS billing_city, {_cell('billing_state')} AS billing_state,
+    {_cell('billing_country')} AS billing_country, {_cell('sku')} AS sku, {_cell('product_name')} AS product_name,
+    CASE WHEN regexp_matches({_cell('quantity')}, '^\\d+(\\.0+)?$')
+         THEN CAST(regexp_replace({_cell('quantity')}, '\\.0+$', '') AS BIGINT) END AS quantity,
+    {_cell('coupon_code')} AS coupon_code, {_cell('payment_method')} AS payment_method,
+    {_cell('_file_name')} AS _file_name, _ingested_at
+  FROM store_order_lines)
+SELECT source_store, order_id, product_id, order_date, date_paid, order_status, order_total_inr, item_total_inr,
+  discount_amount, refund_total, billing_email, billing_first_name, billing_last_name, billing_phone,
+  billing_company, billing_city, billing_state, billing_country, sku, product_name, quantity, coupon_code,
+  payment_method, CAST(year(order_date) AS INT) AS order_year, _file_name, _ingested_at
+FROM typed
+QUALIFY row_number() OVER (PARTITION BY source_store, order_id, product_id
+  ORDER BY _ingested_at DESC NULLS LAST, _file_name DESC NULLS LAST, item_total_inr DESC NULLS LAST,
+           quantity DESC NULLS LAST, order_date DESC NULLS LAST, date_paid DESC NULLS LAST,
+           order_status DESC NULLS LAST, order_total_inr DESC NULLS LAST, discount_amount DESC NULLS LAST,
+           refund_total DESC NULLS LAST, billing_email DESC NULLS LAST, billing_first_name DESC NULLS LAST,
+           billing_last_name DESC NULLS LAST, billing_phone DESC NULLS LAST, billing_company DESC NULLS LAST,
+           billing_city DESC NULLS LAST, billing_state DESC NULLS LAST, billing_country DESC NULLS LAST,
+           sku DESC NULLS LAST, product_name DESC NULLS LAST, coupon_code DESC NULLS LAST,
+           payment_method DESC NULLS LAST) = 1
+"""
+
+ORDER_FACT_SQL = f"""
+WITH o AS ({STORE_ORDERS_SQL}),
+k AS (SELECT *, regexp_replace(lower(order_status), '^wc-', '') AS status FROM o
+      WHERE order_id IS NOT NULL AND product_name IS NOT NULL
+        AND NOT coalesce(ends_with(billing_email, '@newsdeskhq.in'), false))
+SELECT
+  CASE WHEN regexp_matches(order_id, '^[0-9]+$') THEN CAST(order_id AS BIGINT)
+       ELSE CAST(('0x' || substr(md5(order_id || '|' || product_name || '|' ||
+                  coalesce(strftime(order_date, '%Y-%m-%d %H:%M:%S'), '')), 1, 15)) AS BIGINT) END AS order_key,
+  source_store, order_id, product_id, product_name, order_date,
+  CAST(strftime(order_date, '%Y%m%d') AS INT) AS order_date_key, status, billing_email AS email,
+  order_total_inr AS order_total, CAST(greatest(coalesce(item_total_inr, 0), 0) AS DECIMAL(18,2)) AS net_revenue,
+  coalesce(status IN ('completed', 'processing'), false) AS is_completed,
+  coalesce(status IN ('completed', 'processing'), false) AS is_successful,
+  coalesce(status = 'refunded', false) AS is_refunded, coalesce(status = 'cancelled', false) AS is_cancelled,
+  billing_company, billing_city
+FROM k
+"""
+
+ORDER_ROLLUP_SQL = f"""
+WITH f AS ({ORDER_FACT_SQL})
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email,
+  count(*) FILTER (WHERE is_completed)::BIGINT AS completed_lines, count(*)::BIGINT AS attempted_lines,
+  count(*) FILTER (WHERE NOT is_completed AND NOT is_refunded)::BIGINT AS abandoned_lines,
+  count(*) FILTER (WHERE is_refunded)::BIGINT AS refunded_lines,
+  count(*) FILTER (WHERE is_cancelled)::BIGINT AS cancelled_lines,
+  coalesce(sum(net_revenue) FILTER (WHERE is_completed), 0)::DECIMAL(18,2) AS revenue,
+  coalesce(sum(net_revenue) FILTER (WHERE is_refunded), 0)::DECIMAL(18,2) AS refunds,
+  (coalesce(sum(net_revenue) FILTER (WHERE is_completed), 0)
+   - coalesce(sum(net_revenue) FILTER (WHERE is_refunded), 0))::DECIMAL(18,2) AS net_ltv,
+  max(order_date_key)::INT AS last_order_date_key,
+  (max(order_date_key) FILTER (WHERE is_completed))::INT AS last_completed_date_key
+FROM f GROUP BY 1
+"""
+
+TOP_SPENDERS_SQL = f"""
+WITH r AS ({ORDER_ROLLUP_SQL})
+SELECT email, completed_lines, round(revenue, 0)::DECIMAL(18,2) AS revenue FROM r
+WHERE email IS NOT NULL AND revenue > 0 ORDER BY revenue DESC, email ASC LIMIT 20
+"""
+
+REVENUE_REPORT_SQL = f"""
+WITH f AS ({ORDER_FACT_SQL})
+SELECT count(*)::BIGINT AS total_lines, count(*) FILTER (WHERE is_completed)::BIGINT AS completed,
+  count(*) FILTER (WHERE is_refunded)::BIGINT AS refunded, count(*) FILTER (WHERE is_cancelled)::BIGINT AS cancelled,
+  round(coalesce(sum(net_revenue) FILTER (WHERE is_completed), 0), 0)::DECIMAL(18,2) AS revenue,
+  round(avg(net_revenue) FILTER (WHERE is_completed), 0)::DECIMAL(18,2) AS avg_completed
+FROM f
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+WITH f AS ({ORDER_FACT_SQL})
+SELECT product_name, count(*)::BIGINT AS lines, count(*) FILTER (WHERE is_completed)::BIGINT AS completed,
+  count(*) FILTER (WHERE is_refunded)::BIGINT AS refunded, count(*) FILTER (WHERE is_cancelled)::BIGINT AS cancelled,
+  round(coalesce(sum(net_revenue) FILTER (WHERE is_completed), 0), 0)::DECIMAL(18,2) AS revenue
+FROM f GROUP BY product_name ORDER BY lines DESC, product_name ASC
+"""
+
+ORDER_STATUS_SQL = f"""
+WITH f AS ({ORDER_FACT_SQL})
+SELECT status, count(*)::BIGINT AS lines FROM f GROUP BY status ORDER BY lines DESC, status ASC NULLS FIRST
+"""

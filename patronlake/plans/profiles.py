@@ -215,3 +215,60 @@ def profile_field_population(spark, root: str) -> DataFrame:
         "site": (raw.site_usermeta, "meta_key", "user_id", "meta_value"),
         "mail": (raw.mail_attributes, "attribute_name", "internal_customer_id", "attribute_value"),
     })
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables stating what the queries above return.
+SITE_PROFILES_SQL = """
+WITH m AS (
+  SELECT user_id,
+    max(meta_value) FILTER (WHERE meta_key = 'first_name') AS first_name,
+    max(meta_value) FILTER (WHERE meta_key = 'last_name') AS last_name,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_phone') AS billing_phone,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_company') AS billing_company,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_city') AS billing_city,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_state') AS billing_state,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_country') AS billing_country,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_designation') AS bd,
+    max(meta_value) FILTER (WHERE meta_key = '_user_designation') AS ud,
+    max(meta_value) FILTER (WHERE meta_key IN ('linkedin_profile', 'linked_in', 'linkedin')) AS linkedin_url,
+    max(meta_value) FILTER (WHERE meta_key = 'signup_source') AS signup_source,
+    max(meta_value) FILTER (WHERE meta_key = '_money_spent') AS ms
+  FROM site_usermeta GROUP BY user_id)
+SELECT u.ID AS user_id, lower(regexp_replace(u.user_email, '^\\s+|\\s+$', '', 'g')) AS email,
+       u.user_registered AS registered_at, m.first_name, m.last_name, m.billing_phone, m.billing_company,
+       m.billing_city, m.billing_state, m.billing_country, coalesce(m.bd, m.ud) AS designation,
+       m.linkedin_url, m.signup_source, TRY_CAST(m.ms AS DECIMAL(18,2)) AS money_spent
+FROM site_users u LEFT JOIN m ON m.user_id = u.ID
+"""
+
+FIELD_POPULATION_SQL = """
+WITH kv AS (
+  SELECT 'site' AS source, meta_key AS key_name, CAST(user_id AS VARCHAR) AS entity, meta_value AS value
+  FROM site_usermeta
+  UNION ALL
+  SELECT 'mail', attribute_name, internal_customer_id, attribute_value FROM mail_attributes),
+per AS (
+  SELECT source, key_name, entity, count(*) AS n,
+         count(*) FILTER (WHERE value IS NOT NULL AND regexp_replace(value, '^\\s+|\\s+$', '', 'g') <> '') AS f
+  FROM kv GROUP BY ALL)
+SELECT source, key_name, sum(n)::BIGINT AS rows, sum(f)::BIGINT AS filled, count(*)::BIGINT AS entities,
+       (count(*) FILTER (WHERE n > 1))::BIGINT AS repeated_entities
+FROM per GROUP BY ALL
+"""
+
+JUNK_FILTER_SQL = f"""
+WITH p AS ({SITE_PROFILES_SQL})
+SELECT user_id, email, first_name FROM p
+WHERE email IS NOT NULL AND regexp_matches(email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}$')
+  AND NOT (contains(email, 'test') OR contains(email, 'example') OR contains(email, 'sample')
+           OR contains(email, 'mailinator') OR starts_with(email, './') OR starts_with(email, '../'))
+  AND NOT contains(coalesce(first_name, ''), 'test')
+"""
+
+CITY_DISTRIBUTION_SQL = f"""
+WITH p AS ({SITE_PROFILES_SQL})
+SELECT trim(billing_city) AS city, count(*)::BIGINT AS profiles FROM p
+WHERE billing_city IS NOT NULL AND trim(billing_city) <> ''
+GROUP BY 1 ORDER BY profiles DESC, city ASC LIMIT 15
+"""

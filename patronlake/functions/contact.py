@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronlake.functions.sqlfn import call, define, in_list, q
+
 # A usable address: local part, '@', domain and a top-level domain of two or
 # more letters, in a restricted ASCII set, after trimming and lower-casing.
 VALID_EMAIL = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$"
@@ -35,12 +37,31 @@ def valid_email_or_null(c: Column) -> Column:
     return F.when(is_valid_email(e), e)
 
 
+def _junk_sql(x: str) -> str:
+    markers = " OR ".join(f"contains({x}, {q(m)})" for m in JUNK_EMAIL_MARKERS)
+    return f"({markers} OR startswith({x}, './') OR startswith({x}, '../'))"
+
+
+def _phone_sql(x: str, strip_zeros: bool) -> str:
+    d = f"regexp_replace({x}, {q(r'[\s\-().+]')}, '')"
+    if strip_zeros:
+        d = f"regexp_replace({d}, '^0+', '')"
+    return (f"CASE WHEN {d} RLIKE '^91[6-9][0-9]{{9}}$' THEN concat('+', {d}) "
+            f"WHEN {d} RLIKE '^[6-9][0-9]{{9}}$' THEN concat('+91', {d}) END")
+
+
+define("pl_junk_email", "s STRING", "BOOLEAN", lambda: _junk_sql("s"))
+define("pl_phone", "s STRING", "STRING", lambda: _phone_sql("s", True))
+define("pl_phone_keep_zeros", "s STRING", "STRING", lambda: _phone_sql("s", False))
+define("pl_real_phone", "s STRING", "STRING", lambda: (
+    f"CASE WHEN NOT coalesce({in_list('s', FAKE_PHONES)}, false) "
+    f"AND length(regexp_replace(s, '[^0-9]', '')) >= 10 THEN s END"))
+
+
 def is_junk_email(normalized: Column) -> Column:
-    cond = None
-    for marker in JUNK_EMAIL_MARKERS:
-        m = normalized.contains(marker)
-        cond = m if cond is None else (cond | m)
-    return cond | normalized.startswith("./") | normalized.startswith("../")
+    """Addresses of tests or tools: containing test, example, sample or
+    mailinator, or starting with ``./`` or ``../``."""
+    return call("pl_junk_email", normalized)
 
 
 def phone_digits(c: Column, strip_zeros: bool = True) -> Column:
@@ -57,15 +78,12 @@ def normalize_phone(c: Column, strip_zeros: bool = True) -> Column:
     Ten digits starting 6-9, optionally preceded by 91, are accepted. The CRM
     variant (``strip_zeros=False``) keeps leading zeros, so those numbers fail.
     """
-    d = phone_digits(c, strip_zeros)
-    return (F.when(d.rlike(r"^91[6-9][0-9]{9}$"), F.concat(F.lit("+"), d))
-            .when(d.rlike(r"^[6-9][0-9]{9}$"), F.concat(F.lit("+91"), d)))
+    return call("pl_phone" if strip_zeros else "pl_phone_keep_zeros", c)
 
 
 def reject_fake_phone(e164: Column) -> Column:
     """NULL for placeholder numbers and numbers with fewer than ten digits."""
-    digits = F.regexp_replace(e164, r"[^0-9]", "")
-    return F.when(~e164.isin(*FAKE_PHONES) & (F.length(digits) >= 10), e164)
+    return call("pl_real_phone", e164)
 
 
 def linkedin_slug(c: Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronlake.functions.sqlfn import call, define, q
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -41,9 +43,35 @@ def date_from_key(k: Column) -> Column:
     return F.when(k > 0, F.try_to_date(k.cast("string"), "yyyyMMdd"))
 
 
-def _utc_parse(text: Column, pattern: str) -> Column:
-    # Append an explicit UTC offset so the parse never depends on the session zone.
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+def _utc_parse_sql(t: str, pattern: str) -> str:
+    # An explicit UTC offset is appended so the parse never depends on the session zone.
+    return f"try_to_timestamp(concat({t}, ' +0000'), {q(pattern + ' Z')})"
+
+
+def _timestamp_sql(x: str, with_iso_and_epoch: bool) -> str:
+    t = f"regexp_replace({x}, {q(r'^\s+|\s+$')}, '')"
+    parts = [
+        f"CASE WHEN {t} RLIKE {q(r'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')} "
+        f"THEN {_utc_parse_sql(t, 'yyyy-MM-dd HH:mm:ss')} END",
+        f"CASE WHEN {t} RLIKE {q(r'^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$')} "
+        f"THEN {_utc_parse_sql(t, 'dd/MM/yyyy HH:mm')} END",
+    ]
+    if with_iso_and_epoch:
+        iso_formats = ("yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                       "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mmXXX", "yyyy-MM-dd'T'HH:mm:ssXX")
+        iso = ", ".join(f"try_to_timestamp({t}, {q(f)})" for f in iso_formats)
+        parts.append(f"CASE WHEN {t} RLIKE "
+                     f"{q(r'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?([+-]\d{2}:?\d{2}|Z)$')} "
+                     f"THEN coalesce({iso}) END")
+        parts.append(f"CASE WHEN {t} RLIKE {q(r'^\d{13}$')} THEN timestamp_millis(try_cast({t} AS BIGINT)) END")
+    parts.append(f"CASE WHEN {t} RLIKE {q(r'^\d{4}-\d{2}-\d{2}$')} THEN {_utc_parse_sql(t, 'yyyy-MM-dd')} END")
+    return f"coalesce({', '.join(parts)})"
+
+
+define("pl_timestamp", "s STRING", "TIMESTAMP", lambda: _timestamp_sql("s", True))
+define("pl_plain_timestamp", "s STRING", "TIMESTAMP", lambda: _timestamp_sql("s", False))
+define("pl_amount", "s STRING", "DECIMAL(18,2)", lambda: (
+    f"try_cast(nullif(regexp_replace(s, {q('[₹,\\s]')}, ''), '') AS DECIMAL(18,2))"))
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -53,39 +81,19 @@ def parse_timestamp(c: Column) -> Column:
     offset (converted to UTC), 13-digit epoch milliseconds and ``yyyy-MM-dd``.
     Plain texts are read as UTC.
     """
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?([+-]\d{2}:?\d{2}|Z)$"),
-                 F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-                            F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
-                            F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-                            F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mmXXX")),
-                            F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXX"))))
-    epoch = F.when(t.rlike(r"^\d{13}$"), F.timestamp_millis((t).try_cast("bigint")))
-    return F.coalesce(
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), _utc_parse(t, "yyyy-MM-dd HH:mm:ss")),
-        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"), _utc_parse(t, "dd/MM/yyyy HH:mm")),
-        iso,
-        epoch,
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), _utc_parse(t, "yyyy-MM-dd")),
-    )
+    return call("pl_timestamp", c)
 
 
 def parse_plain_timestamp(c: Column) -> Column:
     """Instant from ``yyyy-MM-dd HH:mm:ss``, ``dd/MM/yyyy HH:mm`` or
     ``yyyy-MM-dd`` (first that fits, read as UTC), else NULL."""
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.coalesce(
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), _utc_parse(t, "yyyy-MM-dd HH:mm:ss")),
-        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"), _utc_parse(t, "dd/MM/yyyy HH:mm")),
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), _utc_parse(t, "yyyy-MM-dd")),
-    )
-
-
-def parse_amount(c: Column, scale: str = "decimal(18,2)") -> Column:
-    """Money text to a decimal: the rupee sign, thousands commas and spaces
-    are removed; anything else unparseable becomes NULL."""
-    cleaned = F.regexp_replace(c, r"[₹,\s]", "")
-    return F.when(cleaned != "", cleaned).try_cast(scale)
+    return call("pl_plain_timestamp", c)
+
+
+def parse_amount(c: Column) -> Column:
+    """Money text to ``decimal(18,2)``: the rupee sign, thousands commas and
+    spaces are removed; anything else unparseable becomes NULL."""
+    return call("pl_amount", c)
 
 
 def parse_quantity(c: Column) -> Column:

@@ -8,11 +8,37 @@ single ``when`` chain keeps the work inside Spark's generated code.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CONSTANTS: dict[tuple[int, str], Column] = {}
+
+
+def constant(key: str, build: Callable[[], Column]) -> Column:
+    """A constant literal Column (a word list or lookup map) built once per
+    Spark context and reused: expressions are immutable, and sending a
+    200-value literal once instead of at every use keeps plan construction
+    cheap on the driver."""
+    sc = SparkContext._active_spark_context
+    k = (id(sc), key)
+    if k not in _CONSTANTS:
+        _CONSTANTS[k] = build()
+    return _CONSTANTS[k]
+
+
+def literal_array(values: Iterable[str], key: str) -> Column:
+    """A cached ``array<string>`` literal of ``values``."""
+    values = tuple(values)
+    return constant(f"array:{key}", lambda: F.array(*[F.lit(v) for v in values]))
+
+
+def one_of(c: Column, values: Iterable[str], key: str) -> Column:
+    """``c IN values`` through a cached array literal (NULL when ``c`` is NULL)."""
+    return F.when(c.isNotNull(), F.array_contains(literal_array(values, key), c))
+
 
 def first_match(subject: Column, rules: Iterable[tuple[str, str]],
                 default: Column | str | None = None) -> Column:
@@ -47,14 +73,17 @@ def first_like(subject: Column, rules: Iterable[tuple[Iterable[str], str]],
     return expr.otherwise(otherwise)
 
 
-def literal_map(mapping: Mapping[str, str]) -> Column:
-    """A ``map<string,string>`` literal built from a Python mapping."""
-    items = []
-    for k, v in mapping.items():
-        items.extend([F.lit(k), F.lit(v)])
-    return F.create_map(*items)
+def literal_map(mapping: Mapping[str, str], key: str | None = None) -> Column:
+    """A ``map<string,string>`` literal built from a Python mapping (cached when
+    ``key`` names it)."""
+    def build() -> Column:
+        items = []
+        for k, v in mapping.items():
+            items.extend([F.lit(k), F.lit(v)])
+        return F.create_map(*items)
+    return constant(f"map:{key}", build) if key else build()
 
 
-def lookup(mapping: Mapping[str, str], key: Column) -> Column:
+def lookup(mapping: Mapping[str, str], key: Column, name: str | None = None) -> Column:
     """Value of ``key`` in a literal map, NULL when absent (or key NULL)."""
-    return F.try_element_at(literal_map(mapping), key)
+    return F.try_element_at(literal_map(mapping, name or f"auto{id(mapping)}"), key)

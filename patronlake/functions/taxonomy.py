@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patronlake.functions.rules import first_like, first_match, lookup
-from patronlake.functions.text import scrub_sentinel, strip_ws, title_case
+from patronlake.functions.sqlfn import call, case_like, case_rlike, define, in_list, map_literal, q
+from patronlake.functions.text import scrub_sql, strip_sql, strip_ws, title_case_sql
 
 # ---------------------------------------------------------------- seniority
 # Seniority answers that carry no level; compared trimmed and lower-cased.
@@ -41,19 +41,24 @@ SENIORITY_RULES = (
 SENIORITY_LEVELS = tuple(label for _, label in SENIORITY_RULES)
 
 
+def seniority_sql(x: str) -> str:
+    t = strip_sql(x)
+    return (f"CASE WHEN ({scrub_sql(x)}) IS NULL THEN NULL WHEN {in_list(f'lower({t})', SENIORITY_JUNK)} THEN NULL "
+            f"WHEN lower({x}) RLIKE {q(r'^\d+([.,]\d+)?(\s*(years?|yrs))?\s*$')} THEN NULL "
+            f"WHEN {t} RLIKE {q(r'^\[.*\]$')} THEN NULL "
+            f"ELSE {case_rlike(f'lower({x})', SENIORITY_RULES)} END")
+
+
+define("pl_seniority", "s STRING", "STRING", lambda: seniority_sql("s"))
+
+
 def normalize_seniority(c: Column) -> Column:
     """One of fifteen seniority levels, or NULL.
 
     Placeholders, level-free answers, year counts ("5 years") and bracketed
     lists are rejected before the ordered buckets are tried.
     """
-    low = F.lower(c)
-    null = F.lit(None).cast("string")
-    return (F.when(scrub_sentinel(c).isNull(), null)
-            .when(F.lower(strip_ws(c)).isin(*SENIORITY_JUNK), null)
-            .when(low.rlike(r"^\d+([.,]\d+)?(\s*(years?|yrs))?\s*$"), null)
-            .when(strip_ws(c).rlike(r"^\[.*\]$"), null)
-            .otherwise(first_match(low, SENIORITY_RULES)))
+    return call("pl_seniority", c)
 
 
 # ----------------------------------------------------------- job function
@@ -76,15 +81,21 @@ JOB_FUNCTION_RULES = (
 )
 
 
+def job_function_sql(x: str) -> str:
+    t = strip_sql(x)
+    fallback = title_case_sql(f"regexp_replace(lower({t}), {q('[_-]+')}, ' ')")
+    return (f"CASE WHEN ({scrub_sql(x)}) IS NULL THEN NULL "
+            f"WHEN {in_list(f'lower({t})', ('other', 'others', 'none', 'n/a', 'na'))} THEN NULL "
+            f"ELSE {case_rlike(f'lower({x})', JOB_FUNCTION_RULES, fallback)} END")
+
+
+define("pl_job_function", "s STRING", "STRING", lambda: job_function_sql("s"))
+
+
 def normalize_job_function(c: Column) -> Column:
     """One of fourteen job functions; unmatched text is title-cased with
     ``_`` and ``-`` read as spaces, so the set stays open."""
-    low = F.lower(c)
-    fallback = title_case(F.regexp_replace(F.lower(strip_ws(c)), r"[_-]+", " "))
-    null = F.lit(None).cast("string")
-    return (F.when(scrub_sentinel(c).isNull(), null)
-            .when(F.lower(strip_ws(c)).isin("other", "others", "none", "n/a", "na"), null)
-            .otherwise(first_match(low, JOB_FUNCTION_RULES, fallback)))
+    return call("pl_job_function", c)
 
 
 # ----------------------------------------------------------------- events
@@ -144,27 +155,42 @@ PASS_TIER_RULES = (
 )
 
 
+def _blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR {strip_sql(x)} = '')"
+
+
+define("pl_event_franchise", "s STRING", "STRING", lambda: (
+    f"CASE WHEN {_blank_sql('s')} THEN NULL ELSE {case_rlike('lower(s)', EVENT_FRANCHISE_RULES, q('Other Events'))} END"))
+define("pl_event_format", "s STRING", "STRING", lambda: (
+    f"CASE WHEN {_blank_sql('s')} THEN NULL ELSE {case_rlike('lower(s)', EVENT_FORMAT_RULES, q('event'))} END"))
+define("pl_event_role", "s STRING", "STRING", lambda: (
+    f"CASE WHEN {_blank_sql('s')} THEN 'registrant' "
+    f"ELSE {case_rlike('lower(s)', EVENT_ROLE_RULES, q('registrant'))} END"))
+define("pl_pass_tier", "s STRING", "STRING", lambda: (
+    f"CASE WHEN {_blank_sql('s')} THEN NULL "
+    f"ELSE {case_rlike('lower(s)', PASS_TIER_RULES, title_case_sql(strip_sql('s')))} END"))
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (strip_ws(c) == "")
 
 
 def event_franchise(c: Column) -> Column:
     """Event series of a product or form name; NULL for blanks."""
-    return F.when(~_blank(c), first_match(F.lower(c), EVENT_FRANCHISE_RULES, "Other Events"))
+    return call("pl_event_franchise", c)
 
 
 def event_format(c: Column) -> Column:
-    return F.when(~_blank(c), first_match(F.lower(c), EVENT_FORMAT_RULES, "event"))
+    return call("pl_event_format", c)
 
 
 def event_role(c: Column) -> Column:
-    return F.when(_blank(c), F.lit("registrant")).otherwise(
-        first_match(F.lower(c), EVENT_ROLE_RULES, "registrant"))
+    return call("pl_event_role", c)
 
 
 def pass_tier(c: Column) -> Column:
     """Pass tier of a ticket name; unknown tiers are title-cased."""
-    return F.when(~_blank(c), first_match(F.lower(c), PASS_TIER_RULES, title_case(strip_ws(c))))
+    return call("pl_pass_tier", c)
 
 
 def event_edition(c: Column) -> Column:
@@ -218,22 +244,29 @@ DURATION_RULES = (
 )
 
 
+def _product_type_sql(x: str) -> str:
+    return (f"CASE WHEN {_blank_sql(x)} OR lower({x}) LIKE 'unknown%' THEN 'unknown' "
+            f"ELSE {case_like(f'lower({x})', PRODUCT_TYPE_RULES, q('other'))} END")
+
+
+define("pl_product_name", "s STRING", "STRING", lambda: (
+    f"CASE WHEN {_blank_sql('s')} THEN 'Unknown' ELSE {case_like('lower(s)', PRODUCT_NAME_RULES, strip_sql('s'))} END"))
+define("pl_product_type", "s STRING", "STRING", lambda: _product_type_sql("s"))
+define("pl_membership_duration", "s STRING", "STRING", lambda: (
+    f"CASE WHEN ({_product_type_sql('s')}) = 'membership' THEN {case_like('lower(s)', DURATION_RULES)} END"))
+
+
 def product_canonical_name(c: Column) -> Column:
-    low = F.lower(c)
-    return F.when(_blank(c), F.lit("Unknown")).otherwise(
-        first_like(low, PRODUCT_NAME_RULES, strip_ws(c)))
+    return call("pl_product_name", c)
 
 
 def product_type(c: Column) -> Column:
-    low = F.lower(c)
-    return (F.when(_blank(c) | low.like("unknown%"), F.lit("unknown"))
-            .otherwise(first_like(low, PRODUCT_TYPE_RULES, "other")))
+    return call("pl_product_type", c)
 
 
 def membership_duration(c: Column) -> Column:
     """Duration of a membership product; NULL for other products."""
-    low = F.lower(c)
-    return F.when(product_type(c) == "membership", first_like(low, DURATION_RULES))
+    return call("pl_membership_duration", c)
 
 
 # ------------------------------------------------------------------ forms
@@ -285,12 +318,16 @@ FORM_SUBCATEGORY_RULES = (
 )
 
 
+define("pl_form_category", "s STRING", "STRING", lambda: case_like("lower(s)", FORM_CATEGORY_RULES, q("Other")))
+define("pl_form_subcategory", "s STRING", "STRING", lambda: case_like("lower(s)", FORM_SUBCATEGORY_RULES))
+
+
 def form_category(name: Column) -> Column:
-    return first_like(F.lower(name), FORM_CATEGORY_RULES, "Other")
+    return call("pl_form_category", name)
 
 
 def form_subcategory(name: Column) -> Column:
-    return first_like(F.lower(name), FORM_SUBCATEGORY_RULES)
+    return call("pl_form_subcategory", name)
 
 
 def form_edition(name: Column) -> Column:
@@ -323,9 +360,12 @@ USER_TYPE_SINGULAR = {
 }
 
 
+define("pl_user_type", "s STRING", "STRING", lambda: (
+    f"CASE WHEN {_blank_sql('s')} THEN NULL ELSE coalesce(try_element_at({map_literal(USER_TYPE_SINGULAR)}, "
+    f"replace(s, '_', ' ')), replace(s, '_', ' ')) END"))
+
+
 def normalize_user_type(c: Column) -> Column:
     """Underscores to spaces; six plural labels to singular; blanks to NULL.
     Matching is exact, so case and inner spaces matter."""
-    s = F.regexp_replace(c, "_", " ")
-    return (F.when(c.isNull() | (strip_ws(c) == ""), F.lit(None).cast("string"))
-            .otherwise(F.coalesce(lookup(USER_TYPE_SINGULAR, s), s)))
+    return call("pl_user_type", c)

@@ -50,12 +50,12 @@ def _phone_sql(x: str, strip_zeros: bool) -> str:
             f"WHEN {d} RLIKE '^[6-9][0-9]{{9}}$' THEN concat('+91', {d}) END")
 
 
-define("pl_junk_email", "s STRING", "BOOLEAN", lambda: _junk_sql("s"))
-define("pl_phone", "s STRING", "STRING", lambda: _phone_sql("s", True))
-define("pl_phone_keep_zeros", "s STRING", "STRING", lambda: _phone_sql("s", False))
-define("pl_real_phone", "s STRING", "STRING", lambda: (
-    f"CASE WHEN NOT coalesce({in_list('s', FAKE_PHONES)}, false) "
-    f"AND length(regexp_replace(s, '[^0-9]', '')) >= 10 THEN s END"))
+define("pl_junk_email", "s STRING", "BOOLEAN", lambda s: _junk_sql(s))
+define("pl_phone", "s STRING", "STRING", lambda s: _phone_sql(s, True))
+define("pl_phone_keep_zeros", "s STRING", "STRING", lambda s: _phone_sql(s, False))
+define("pl_real_phone", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN NOT coalesce({in_list(s, FAKE_PHONES)}, false) "
+    f"AND length(regexp_replace({s}, '[^0-9]', '')) >= 10 THEN {s} END"))
 
 
 def is_junk_email(normalized: Column) -> Column:

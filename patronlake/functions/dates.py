@@ -68,10 +68,10 @@ def _timestamp_sql(x: str, with_iso_and_epoch: bool) -> str:
     return f"coalesce({', '.join(parts)})"
 
 
-define("pl_timestamp", "s STRING", "TIMESTAMP", lambda: _timestamp_sql("s", True))
-define("pl_plain_timestamp", "s STRING", "TIMESTAMP", lambda: _timestamp_sql("s", False))
-define("pl_amount", "s STRING", "DECIMAL(18,2)", lambda: (
-    f"try_cast(nullif(regexp_replace(s, {q('[₹,\\s]')}, ''), '') AS DECIMAL(18,2))"))
+define("pl_timestamp", "s STRING", "TIMESTAMP", lambda s: _timestamp_sql(s, True))
+define("pl_plain_timestamp", "s STRING", "TIMESTAMP", lambda s: _timestamp_sql(s, False))
+define("pl_amount", "s STRING", "DECIMAL(18,2)", lambda s: (
+    f"try_cast(nullif(regexp_replace({s}, {q('[₹,\\s]')}, ''), '') AS DECIMAL(18,2))"))
 
 
 def parse_timestamp(c: Column) -> Column:

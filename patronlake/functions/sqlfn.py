@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_DEFINITIONS: dict[str, tuple[str, str, Callable[[], str]]] = {}
+_DEFINITIONS: dict[str, tuple[str, str, Callable[..., str]]] = {}
 _REGISTERED: dict[int, set[str]] = {}
 
 
@@ -46,8 +46,9 @@ def case_like(subject: str, rules: Iterable[tuple[Iterable[str], str]], default:
     return f"CASE {' '.join(parts)} ELSE {default} END" if parts else default
 
 
-def define(name: str, params: str, returns: str, body: Callable[[], str]) -> None:
-    """Declare a SQL function; ``body`` builds its SQL text on first use."""
+def define(name: str, params: str, returns: str, body: Callable[..., str]) -> None:
+    """Declare a SQL function; ``body(x, ...)`` builds its SQL text over
+    argument expressions (``s`` when registered as a function)."""
     _DEFINITIONS[name] = (params, returns, body)
 
 
@@ -56,14 +57,28 @@ def _ensure(spark: SparkSession, name: str) -> None:
     if name in done:
         return
     params, returns, body = _DEFINITIONS[name]
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body()}")
+    names = [p.split()[0] for p in params.split(",")]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} "
+              f"RETURN {body(*names)}")
     done.add(name)
 
 
-def call(name: str, *cols: Column) -> Column:
-    """Apply a declared SQL function, registering it in the active session first."""
+def column_ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def call(name: str, *cols: Column | str) -> Column:
+    """Apply a declared SQL function.
+
+    Given column names, its SQL text is inlined over them (one expression
+    parse on the driver); given Columns, the function is registered in the
+    active session once and called.
+    """
+    params, returns, body = _DEFINITIONS[name]
+    if all(isinstance(c, str) for c in cols):
+        return F.expr(f"CAST(({body(*[column_ref(c) for c in cols])}) AS {returns})")
     spark = SparkSession.getActiveSession()
     if spark is None:
         raise RuntimeError("no active Spark session")
     _ensure(spark, name)
-    return F.call_function(name, *cols)
+    return F.call_function(name, *[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -49,7 +49,7 @@ def seniority_sql(x: str) -> str:
             f"ELSE {case_rlike(f'lower({x})', SENIORITY_RULES)} END")
 
 
-define("pl_seniority", "s STRING", "STRING", lambda: seniority_sql("s"))
+define("pl_seniority", "s STRING", "STRING", lambda s: seniority_sql(s))
 
 
 def normalize_seniority(c: Column) -> Column:
@@ -89,7 +89,7 @@ def job_function_sql(x: str) -> str:
             f"ELSE {case_rlike(f'lower({x})', JOB_FUNCTION_RULES, fallback)} END")
 
 
-define("pl_job_function", "s STRING", "STRING", lambda: job_function_sql("s"))
+define("pl_job_function", "s STRING", "STRING", lambda s: job_function_sql(s))
 
 
 def normalize_job_function(c: Column) -> Column:
@@ -159,16 +159,16 @@ def _blank_sql(x: str) -> str:
     return f"({x} IS NULL OR {strip_sql(x)} = '')"
 
 
-define("pl_event_franchise", "s STRING", "STRING", lambda: (
-    f"CASE WHEN {_blank_sql('s')} THEN NULL ELSE {case_rlike('lower(s)', EVENT_FRANCHISE_RULES, q('Other Events'))} END"))
-define("pl_event_format", "s STRING", "STRING", lambda: (
-    f"CASE WHEN {_blank_sql('s')} THEN NULL ELSE {case_rlike('lower(s)', EVENT_FORMAT_RULES, q('event'))} END"))
-define("pl_event_role", "s STRING", "STRING", lambda: (
-    f"CASE WHEN {_blank_sql('s')} THEN 'registrant' "
-    f"ELSE {case_rlike('lower(s)', EVENT_ROLE_RULES, q('registrant'))} END"))
-define("pl_pass_tier", "s STRING", "STRING", lambda: (
-    f"CASE WHEN {_blank_sql('s')} THEN NULL "
-    f"ELSE {case_rlike('lower(s)', PASS_TIER_RULES, title_case_sql(strip_sql('s')))} END"))
+define("pl_event_franchise", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN {_blank_sql(s)} THEN NULL ELSE {case_rlike(f'lower({s})', EVENT_FRANCHISE_RULES, q('Other Events'))} END"))
+define("pl_event_format", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN {_blank_sql(s)} THEN NULL ELSE {case_rlike(f'lower({s})', EVENT_FORMAT_RULES, q('event'))} END"))
+define("pl_event_role", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN {_blank_sql(s)} THEN 'registrant' "
+    f"ELSE {case_rlike(f'lower({s})', EVENT_ROLE_RULES, q('registrant'))} END"))
+define("pl_pass_tier", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN {_blank_sql(s)} THEN NULL "
+    f"ELSE {case_rlike(f'lower({s})', PASS_TIER_RULES, title_case_sql(strip_sql(s)))} END"))
 
 
 def _blank(c: Column) -> Column:
@@ -249,11 +249,11 @@ def _product_type_sql(x: str) -> str:
             f"ELSE {case_like(f'lower({x})', PRODUCT_TYPE_RULES, q('other'))} END")
 
 
-define("pl_product_name", "s STRING", "STRING", lambda: (
-    f"CASE WHEN {_blank_sql('s')} THEN 'Unknown' ELSE {case_like('lower(s)', PRODUCT_NAME_RULES, strip_sql('s'))} END"))
-define("pl_product_type", "s STRING", "STRING", lambda: _product_type_sql("s"))
-define("pl_membership_duration", "s STRING", "STRING", lambda: (
-    f"CASE WHEN ({_product_type_sql('s')}) = 'membership' THEN {case_like('lower(s)', DURATION_RULES)} END"))
+define("pl_product_name", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN {_blank_sql(s)} THEN 'Unknown' ELSE {case_like(f'lower({s})', PRODUCT_NAME_RULES, strip_sql(s))} END"))
+define("pl_product_type", "s STRING", "STRING", lambda s: _product_type_sql(s))
+define("pl_membership_duration", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN ({_product_type_sql(s)}) = 'membership' THEN {case_like(f'lower({s})', DURATION_RULES)} END"))
 
 
 def product_canonical_name(c: Column) -> Column:
@@ -318,8 +318,8 @@ FORM_SUBCATEGORY_RULES = (
 )
 
 
-define("pl_form_category", "s STRING", "STRING", lambda: case_like("lower(s)", FORM_CATEGORY_RULES, q("Other")))
-define("pl_form_subcategory", "s STRING", "STRING", lambda: case_like("lower(s)", FORM_SUBCATEGORY_RULES))
+define("pl_form_category", "s STRING", "STRING", lambda s: case_like(f"lower({s})", FORM_CATEGORY_RULES, q("Other")))
+define("pl_form_subcategory", "s STRING", "STRING", lambda s: case_like(f"lower({s})", FORM_SUBCATEGORY_RULES))
 
 
 def form_category(name: Column) -> Column:
@@ -360,9 +360,9 @@ USER_TYPE_SINGULAR = {
 }
 
 
-define("pl_user_type", "s STRING", "STRING", lambda: (
-    f"CASE WHEN {_blank_sql('s')} THEN NULL ELSE coalesce(try_element_at({map_literal(USER_TYPE_SINGULAR)}, "
-    f"replace(s, '_', ' ')), replace(s, '_', ' ')) END"))
+define("pl_user_type", "s STRING", "STRING", lambda s: (
+    f"CASE WHEN {_blank_sql(s)} THEN NULL ELSE coalesce(try_element_at({map_literal(USER_TYPE_SINGULAR)}, "
+    f"replace({s}, '_', ' ')), replace({s}, '_', ' ')) END"))
 
 
 def normalize_user_type(c: Column) -> Column:

@@ -76,10 +76,10 @@ def normalize_phones(spark, root: str) -> DataFrame:
     values = _union([_meta_values(raw, ("billing_phone",)), _store_values(raw, "billing_phone"),
                      _mail_values(raw, ("Phone Number",))])
     distinct = values.where(F.col("raw").isNotNull()).select(F.col("raw").alias("raw_phone")).distinct()
-    e164 = contact.normalize_phone(F.col("raw_phone"))
+    e164 = contact.normalize_phone("raw_phone")
     return distinct.select("raw_phone", e164.alias("e164"),
                            contact.reject_fake_phone(e164).alias("phone"),
-                           contact.normalize_phone(F.col("raw_phone"), strip_zeros=False).alias("crm_e164"))
+                           contact.normalize_phone("raw_phone", strip_zeros=False).alias("crm_e164"))
 
 
 # ---------------------------------------------------------------- linkedin
@@ -101,7 +101,7 @@ def clean_person_names(spark, root: str) -> DataFrame:
                      _mail_values(raw, ("First_Name", "Last_Name")),
                      _store_values(raw, "billing_first_name"), _store_values(raw, "billing_last_name")])
     distinct = values.where(F.col("raw").isNotNull()).select(F.col("raw").alias("raw_name")).distinct()
-    return distinct.select("raw_name", text.title_case_clean(F.col("raw_name")).alias("clean_name"))
+    return distinct.select("raw_name", text.title_case_clean("raw_name").alias("clean_name"))
 
 
 def normalize_user_types(spark, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def normalize_user_types(spark, root: str) -> DataFrame:
     distinct = (raw.mail_attributes.where(F.col("attribute_name") == "User_Type")
                 .select(F.col("attribute_value").alias("raw_user_type")).distinct())
     return distinct.select("raw_user_type",
-                           taxonomy.normalize_user_type(F.col("raw_user_type")).alias("user_type"))
+                           taxonomy.normalize_user_type("raw_user_type").alias("user_type"))
 
 
 # ------------------------------------------------ by-purpose classifier audits
@@ -121,7 +121,7 @@ def clean_company_names(spark, root: str) -> DataFrame:
                      _mail_values(raw, ("Company_Name", "Company Name")),
                      _store_values(raw, "billing_company"), _crm_values(raw, "company_name")])
     counted = _distinct_raw(values, "raw_company")
-    return counted.select("raw_company", text.scrub_company_name(F.col("raw_company")).alias("clean_company"),
+    return counted.select("raw_company", text.scrub_company_name("raw_company").alias("clean_company"),
                           F.col("rows").cast("bigint"))
 
 
@@ -157,7 +157,7 @@ def classify_seniority(spark, root: str) -> DataFrame:
     """Every stored seniority answer and its level (NULL when rejected)."""
     raw = RawTables(spark, root)
     counted = _distinct_raw(_meta_values(raw, ("billing_seniority",)), "raw_seniority")
-    return counted.select("raw_seniority", taxonomy.normalize_seniority(F.col("raw_seniority")).alias("seniority"),
+    return counted.select("raw_seniority", taxonomy.normalize_seniority("raw_seniority").alias("seniority"),
                           F.col("rows").cast("bigint"))
 
 
@@ -167,7 +167,7 @@ def classify_job_function(spark, root: str) -> DataFrame:
     values = _union([_meta_values(raw, ("company_function", "_user_working_designation")),
                      _crm_values(raw, "job_title")])
     counted = _distinct_raw(values, "raw_function")
-    return counted.select("raw_function", taxonomy.normalize_job_function(F.col("raw_function")).alias("job_function"),
+    return counted.select("raw_function", taxonomy.normalize_job_function("raw_function").alias("job_function"),
                           F.col("rows").cast("bigint"))
 
 
@@ -178,8 +178,8 @@ def normalize_designations(spark, root: str) -> DataFrame:
                      _mail_values(raw, ("Designation",)), _crm_values(raw, "job_title")])
     counted = _distinct_raw(values, "raw_designation")
     return counted.select("raw_designation",
-                          text.normalize_designation(F.col("raw_designation")).alias("designation"),
-                          taxonomy.normalize_seniority(F.col("raw_designation")).alias("seniority_from_title"),
+                          text.normalize_designation("raw_designation").alias("designation"),
+                          taxonomy.normalize_seniority("raw_designation").alias("seniority_from_title"),
                           F.col("rows").cast("bigint"))
 
 

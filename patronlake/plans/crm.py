@@ -61,7 +61,7 @@ def current_crm_contacts(log: DataFrame) -> DataFrame:
         normalize_email(F.col("email")).alias("email"),
         "first_name", "last_name", full.alias("full_name"),
         F.col("phone").alias("phone_raw"),
-        normalize_phone(F.col("phone"), strip_zeros=False).alias("phone_e164"),
+        normalize_phone("phone", strip_zeros=False).alias("phone_e164"),
         legacy_linkedin_slug(F.col("linkedin_url")).alias("linkedin_slug"),
         "job_title", "company_name", "lifecycle_stage", "lead_status",
         json_property(F.col("properties_json"), "hubspotscore").try_cast("decimal(18,2)").alias("crm_score"),

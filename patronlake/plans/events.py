@@ -34,7 +34,7 @@ def event_attendance(submissions: DataFrame) -> DataFrame:
     """Submissions of event and program forms, all marked registered; three
     categories are paid events."""
     s = submissions.where(F.col("category").isin(*taxonomy.EVENT_FORM_CATEGORIES))
-    name = F.col("form_name")
+    name = "form_name"
     return s.select(
         "entry_id", "form_id", "email", person_id(F.col("email")).alias("unified_contact_id"),
         F.col("form_name").alias("event_name"), "category", "subcategory",
@@ -62,17 +62,17 @@ EVENT_COLUMNS = (
 
 
 def _ticket_rows(fact: DataFrame) -> DataFrame:
-    tickets = fact.where(taxonomy.product_type(F.col("product_name")) == "event")
-    name = F.col("product_name")
+    tickets = fact.where(taxonomy.product_type("product_name") == "event")
+    name = "product_name"
     status = (F.when(F.col("is_completed"), F.lit("paid")).when(F.col("is_refunded"), F.lit("refunded"))
               .when(F.col("is_cancelled"), F.lit("cancelled")).otherwise(F.lit("pending")))
-    tier_text = F.regexp_extract(name, r"(?i)-\s*([^-]*)$", 1)
+    tier_text = F.regexp_extract(F.col(name), r"(?i)-\s*([^-]*)$", 1)
     return tickets.select(
         person_id(F.col("email")).alias("unified_contact_id"), normalize_email(F.col("email")).alias("email"),
         taxonomy.event_franchise(name).alias("franchise"),
         F.year(utc_date(F.col("order_date"))).alias("edition_year"), F.lit("attendee").alias("role"),
-        name.alias("event_name"), taxonomy.event_format(name).alias("event_format"),
-        taxonomy.pass_tier(F.when(tier_text != "", tier_text).otherwise(name)).alias("pass_tier"),
+        F.col(name).alias("event_name"), taxonomy.event_format(name).alias("event_format"),
+        taxonomy.pass_tier(F.when(tier_text != "", tier_text).otherwise(F.col(name))).alias("pass_tier"),
         status.alias("status"), F.col("is_completed").alias("is_paid"),
         (taxonomy.event_format(name) == "program").alias("is_program"),
         utc_date(F.col("order_date")).alias("interaction_date"),

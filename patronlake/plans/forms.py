@@ -229,14 +229,14 @@ def form_submissions(form_entries: DataFrame, form_entry_meta: DataFrame,
                .select(F.col("id").alias("entry_id"), "form_id", F.col("date_created").alias("submitted_at"))
                .join(det.select("form_id"), "form_id", "left_semi"))
     j = entries.join(answers, "entry_id", "left").join(forms, "form_id", "left")
-    name = F.col("form_name")
+    name = "form_name"
     out = j.select(
         "entry_id", "form_id", "form_name", normalize_email(F.col("_email")).alias("email"),
         "submitted_at", ts_date_key(F.col("submitted_at")).alias("date_key"),
         taxonomy.form_category(name).alias("category"),
         taxonomy.form_subcategory(name).alias("subcategory"),
-        taxonomy.form_edition(name).alias("edition"))
-    return out.where(~F.lower(F.coalesce(name, F.lit(""))).contains("test"))
+        taxonomy.form_edition(F.col(name)).alias("edition"))
+    return out.where(~F.lower(F.coalesce(F.col(name), F.lit(""))).contains("test"))
 
 
 def fact_form_submissions(spark, root: str) -> DataFrame:

@@ -122,7 +122,7 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     staged = records.select(
         "*", email_clean.alias("_email_clean"),
         F.coalesce(is_valid_email(email_clean), F.lit(False)).alias("_valid"),
-        normalize_phone(F.col("phone")).alias("_phone"))
+        normalize_phone("phone").alias("_phone"))
     staged = staged.withColumn(
         "_email_id", F.when(F.col("_valid"), F.concat(F.lit("uc-"), F.md5(F.col("_email_clean")))))
     owners = (staged.where(F.col("_valid") & F.col("_phone").isNotNull())

@@ -40,25 +40,24 @@ def clean_cell(c):
 
 
 def type_store_lines(lines: DataFrame) -> DataFrame:
-    """Typed and cleaned store order lines (one output row per input row)."""
-    cells = {c: clean_cell(F.col(c)) for c in STORE_TEXT_COLUMNS}
-    order_date = parse_timestamp(cells["order_date"])
-    typed = lines.select(
-        cells["source_store"].alias("source_store"), cells["order_id"].alias("order_id"),
-        cells["product_id"].alias("product_id"),
-        order_date.alias("order_date"), parse_timestamp(cells["date_paid"]).alias("date_paid"),
-        cells["order_status"].alias("order_status"),
-        *[parse_amount(cells[c]).alias(c) for c in
-          ("order_total_inr", "item_total_inr", "discount_amount", "refund_total")],
-        F.lower(cells["billing_email"]).alias("billing_email"),
-        *[cells[c].alias(c) for c in ("billing_first_name", "billing_last_name", "billing_phone",
-                                      "billing_company", "billing_city", "billing_state",
-                                      "billing_country", "sku", "product_name")],
-        parse_quantity(cells["quantity"]).alias("quantity"),
-        cells["coupon_code"].alias("coupon_code"), cells["payment_method"].alias("payment_method"),
-        F.year(utc_date(order_date)).cast("int").alias("order_year"),
-        cells["_file_name"].alias("_file_name"), F.col("_ingested_at"))
-    return typed
+    """Typed and cleaned store order lines (one output row per input row).
+
+    Cells are cleaned first and typed in a second projection (Catalyst
+    collapses the two into one).
+    """
+    cells = lines.select(*[clean_cell(F.col(c)).alias(c) for c in STORE_TEXT_COLUMNS], "_ingested_at")
+    typed = cells.select(
+        "source_store", "order_id", "product_id",
+        parse_timestamp("order_date").alias("order_date"), parse_timestamp("date_paid").alias("date_paid"),
+        "order_status",
+        *[parse_amount(c).alias(c) for c in ("order_total_inr", "item_total_inr", "discount_amount",
+                                             "refund_total")],
+        F.lower(F.col("billing_email")).alias("billing_email"),
+        "billing_first_name", "billing_last_name", "billing_phone", "billing_company", "billing_city",
+        "billing_state", "billing_country", "sku", "product_name",
+        parse_quantity(F.col("quantity")).alias("quantity"), "coupon_code", "payment_method",
+        "_file_name", "_ingested_at")
+    return typed.withColumn("order_year", F.year(utc_date(F.col("order_date"))).cast("int"))
 
 
 # The newest load of a line wins: greatest load time, then file name, then

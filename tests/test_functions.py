@@ -142,3 +142,18 @@ def test_date_keys_and_calendar_months(spark):
     row = df.select(dates.date_key(F.col("a")), dates.months_between_calendar(F.col("a"), F.col("b"))).first()
     assert tuple(row) == (20240131, 1)
     assert apply(spark, dates.date_from_key, [20240229, 0, 20231331], "int") == [dt.date(2024, 2, 29), None, None]
+
+
+@pytest.mark.parametrize("fn", [text.title_case_clean, text.scrub_company_name, text.normalize_designation,
+                                taxonomy.normalize_seniority, taxonomy.normalize_job_function,
+                                location.normalize_city, location.normalize_country, taxonomy.event_franchise,
+                                taxonomy.product_type, taxonomy.form_category, taxonomy.normalize_user_type,
+                                contact.normalize_phone, dates.parse_amount])
+def test_column_and_name_forms_agree(spark, fn):
+    # Odd values made up for the test: blanks, placeholders, punctuation, mixed case.
+    values = ["  mary-jane o'neil ", "N/A", "", None, "Vice President", "co-founder & ceo", "BLR", "u.s.a.",
+              "Select Pass", "Plus Trial", "Daily Newsletter", "Growth_Stage_Startups", "+91 98765-43210",
+              "₹1,299", "HP", "x" * 130, "tab\there"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select(fn(F.col("v")).alias("a"), fn("v").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlake.functions.sqlfn import column_ref, q
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,12 +35,14 @@ def pivot_eav(eav: DataFrame, entity: str, key: str, value: str,
     keys: list[str] = []
     for ks in spec.values():
         keys.extend([ks] if isinstance(ks, str) else list(ks))
-    rows = eav.where(F.col(key).isin(*sorted(set(keys)))).select(entity, key, value)
+    k, v = column_ref(key), column_ref(value)
+    wanted = ", ".join(q(x) for x in sorted(set(keys)))
+    rows = eav.where(F.expr(f"{k} IN ({wanted})")).select(entity, key, value)
     aggs = []
     for out, ks in spec.items():
         ks = [ks] if isinstance(ks, str) else list(ks)
-        aggs.append(F.max(F.when(F.col(key).isin(*ks), F.col(value))).alias(out))
-    return rows.groupBy(entity).agg(*aggs)
+        aggs.append(f"max(CASE WHEN {k} IN ({', '.join(q(x) for x in ks)}) THEN {v} END) AS {column_ref(out)}")
+    return rows.groupBy(entity).agg(*[F.expr(a) for a in aggs])
 
 
 # ------------------------------------------------------------ top-1 per key
@@ -53,10 +57,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ``order`` with a unique tiebreaker when the choice must be stable.
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[_col(o).alias(f"o{i}") for i, o in enumerate(order)])
-    payload = F.struct(*[F.col(c) for c in columns])
+    if all(isinstance(o, str) for o in order):
+        ordering = F.expr("struct(" + ", ".join(f"{column_ref(o)} AS o{i}" for i, o in enumerate(order)) + ")")
+    else:
+        ordering = F.struct(*[_col(o).alias(f"o{i}") for i, o in enumerate(order)])
+    payload = F.expr("struct(" + ", ".join(column_ref(c) for c in columns) + ")")
     picked = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_pick"))
-    return picked.select(*keys, *[F.col("_pick")[c].alias(c) for c in columns])
+    return picked.selectExpr(*[column_ref(k) for k in keys],
+                             *[f"_pick.{column_ref(c)} AS {column_ref(c)}" for c in columns])
 
 
 def latest_struct_per_key(df: DataFrame, keys: Sequence[str],
@@ -67,7 +75,7 @@ def latest_struct_per_key(df: DataFrame, keys: Sequence[str],
     The row's own columns are appended to the ordering, so even rows tied on
     ``order`` resolve the same way in every run.
     """
-    return latest_per_key(df, keys, [*order, *[F.col(c) for c in columns]], columns)
+    return latest_per_key(df, keys, [*order, *columns], columns)
 
 
 # --------------------------------------------------------- surrogate keys

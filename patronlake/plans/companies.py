@@ -194,7 +194,7 @@ def preferred_statement(statements: DataFrame) -> DataFrame:
     kind_rank = F.when(F.col("kind") == "consolidated", F.lit(1)).otherwise(F.lit(0))
     cols = ["kind", "as_of", "revenue", "profit"]
     best = latest_per_key(statements, ["company_id"],
-                          [kind_rank, F.col("as_of"), F.col("_tb1"), F.col("_tb2")], cols)
+                          [kind_rank, "as_of", "_tb1", "_tb2"], cols)
     return best.withColumn("is_profitable", F.coalesce(F.col("profit") > 0, F.lit(False)))
 
 

@@ -39,7 +39,7 @@ def latest_versions(log: DataFrame, key: str = "id") -> DataFrame:
     greatest load time; rows tied on both are exact repeats of one version.
     """
     columns = [c for c in log.columns if c != key]
-    newest = latest_per_key(log, [key], [F.col("modified_at"), F.col("_ingested_at")], columns)
+    newest = latest_per_key(log, [key], ["modified_at", "_ingested_at"], columns)
     return newest.where(~F.coalesce(F.col("archived"), F.lit(False)))
 
 
@@ -154,7 +154,7 @@ def deal_fact(deals: DataFrame, crm_contacts: DataFrame, crm_companies: DataFram
                                         F.col("match_name").alias("_match"))
     directory = latest_per_key(dim_company.select("company_key", "last_modified_date",
                                                   match_name(F.col("name")).alias("_match")),
-                               ["_match"], [F.col("last_modified_date"), F.col("company_key")], ["company_key"])
+                               ["_match"], ["last_modified_date", "company_key"], ["company_key"])
     j = (first.join(contact_email, "_contact", "left").join(person, "_email", "left")
          .join(company_name, "_company", "left").join(directory, "_match", "left"))
     return j.select("crm_deal_id", "deal_name", "amount", "pipeline", "deal_stage", "deal_type", "is_closed",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patronlake.functions import taxonomy
 from patronlake.functions.contact import normalize_email
 from patronlake.functions.dates import ts_date_key
+from patronlake.functions.sqlfn import q
 from patronlake.operators.core import latest_per_key
 from patronlake.sources.raw import RawTables
 
@@ -100,34 +101,32 @@ CANONICAL_FIELD_RULES = (
 CANONICAL_FIELDS = tuple(dict.fromkeys(f for _, _, f in CANONICAL_FIELD_RULES))
 
 
-def canonical_field(field_type, parent_type, field_id, label_lc):
-    """Canonical contact field of one form field, or NULL."""
-    expr = None
+def canonical_field(field_type: str, parent_type: str, field_id: str, label_lc: str):
+    """Canonical contact field of one form field, or NULL (arguments are SQL
+    expressions; the rule chain is one ``CASE``)."""
+    whens = []
     for kind, pattern, target in CANONICAL_FIELD_RULES:
         if kind == "type":
-            cond = (field_type == pattern) & parent_type.isNull()
+            cond = f"{field_type} = {q(pattern)} AND {parent_type} IS NULL"
         elif kind == "label":
-            cond = label_lc.rlike(pattern)
+            cond = f"{label_lc} RLIKE {q(pattern)}"
         elif kind == "name_sub":
-            cond = (parent_type == "name") & field_id.rlike(pattern)
+            cond = f"{parent_type} = 'name' AND {field_id} RLIKE {q(pattern)}"
         elif kind == "name_sub_label":
-            cond = (parent_type == "name") & label_lc.rlike(pattern)
+            cond = f"{parent_type} = 'name' AND {label_lc} RLIKE {q(pattern)}"
         else:
-            cond = (parent_type == "address") & field_id.rlike(pattern)
-        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
-    return expr
+            cond = f"{parent_type} = 'address' AND {field_id} RLIKE {q(pattern)}"
+        whens.append(f"WHEN {cond} THEN {q(target)}")
+    return F.expr(f"CASE {' '.join(whens)} END")
 
 
 def field_map(form_definitions: DataFrame) -> DataFrame:
     """Every form field mapped to one of fourteen canonical contact fields."""
-    fields = form_fields(form_definitions)
-    label_lc = F.lower(F.coalesce(F.when(F.col("admin_label") != "", F.col("admin_label")),
-                                  F.when(F.col("label") != "", F.col("label")),
-                                  F.col("input_name"), F.lit("")))
+    fields = form_fields(form_definitions).withColumn(
+        "_label_lc", F.expr("lower(coalesce(nullif(admin_label, ''), nullif(label, ''), input_name, ''))"))
     return fields.where(F.col("field_id").isNotNull()).select(
         "form_id", "field_id", "field_type", "parent_field_type", "label", "admin_label", "input_name",
-        canonical_field(F.col("field_type"), F.col("parent_field_type"), F.col("field_id"), label_lc)
-        .alias("canonical_field"))
+        canonical_field("field_type", "parent_field_type", "field_id", "_label_lc").alias("canonical_field"))
 
 
 def map_form_fields(spark, root: str) -> DataFrame:
@@ -198,7 +197,7 @@ def pair_detected_fields(form_entries: DataFrame, form_entry_meta: DataFrame) ->
     entries = form_entries.select(F.col("id").alias("entry_id"), "form_id",
                                   F.col("date_created").alias("submitted_at"))
     pairs = emails.join(links, ["form_id", "entry_id"]).join(entries, ["form_id", "entry_id"])
-    return latest_per_key(pairs, ["email"], [F.col("submitted_at"), F.col("linkedin_url")],
+    return latest_per_key(pairs, ["email"], ["submitted_at", "linkedin_url"],
                           ["linkedin_url", "submitted_at"])
 
 
@@ -263,7 +262,7 @@ def pivot_entries(form_entries: DataFrame, form_entry_meta: DataFrame,
         .withColumn("email", normalize_email(F.col("email"))) \
         .where(F.col("email").contains("@"))
     cols = [f for f in PIVOT_FIELDS if f != "email"] + ["submitted_at", "entry_id"]
-    return latest_per_key(per_entry, ["email"], [F.col("submitted_at"), F.col("entry_id")], cols)
+    return latest_per_key(per_entry, ["email"], ["submitted_at", "entry_id"], cols)
 
 
 def pivot_form_entries(spark, root: str) -> DataFrame:

@@ -371,7 +371,7 @@ def land_payments(spark: SparkSession, payloads: DataFrame, table_root: str) ->
     mark = mark or PAYMENTS_FLOOR
     flat = flatten_payments(payloads).where(F.col("created_at") >= F.lit(mark).cast("timestamp"))
     cols = [c for c in PAYMENT_COLUMNS if c != "id"]
-    batch = latest_per_key(flat, ["id"], [F.col("created_at"), F.col("raw_payload")], cols) \
+    batch = latest_per_key(flat, ["id"], ["created_at", "raw_payload"], cols) \
         .select(*PAYMENT_COLUMNS)
     merged = batch if current is None else upsert_by_key(current.select(*PAYMENT_COLUMNS), batch, ["id"])
     return table.publish(merged)

@@ -164,7 +164,7 @@ def reachability(site_users: DataFrame, mail_people: DataFrame,
     reachable (a profile exists), else not_in_marketing.
     """
     profiles = mail_profiles(mail_people, mail_attributes).where(F.col("email").isNotNull())
-    best = latest_per_key(profiles, ["email"], [F.col("internal_customer_id")],
+    best = latest_per_key(profiles, ["email"], ["internal_customer_id"],
                           ["internal_customer_id", "unsubscribed", "suppressed", "whatsapp_optin"])
     emails = (site_users.select(normalize_email(F.col("user_email")).alias("email"))
               .where(is_valid_email(F.col("email"))).distinct())

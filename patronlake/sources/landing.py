@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patronlake.functions.contact import is_valid_email, normalize_email
 from patronlake.functions.dates import parse_amount, parse_plain_timestamp, parse_quantity, parse_timestamp, utc_date
+from patronlake.functions.sqlfn import column_ref, q
 from patronlake.operators.core import latest_per_key
 
 STORE_TEXT_COLUMNS = (
@@ -33,8 +34,15 @@ STORE_ORDER_COLUMNS = (
 STORE_KEY = ("source_store", "order_id", "product_id")
 
 
+def clean_cell_sql(x: str) -> str:
+    return f"nullif(regexp_replace(replace({x}, char(0), ''), {q(r'^\s+|\s+$')}, ''), '')"
+
+
 def clean_cell(c):
-    """Cell text with NUL characters removed and white space trimmed; empty is NULL."""
+    """Cell text with NUL characters removed and white space trimmed; empty is NULL.
+    Given a column name, the expression is built as one SQL expression."""
+    if isinstance(c, str):
+        return F.expr(clean_cell_sql(column_ref(c)))
     t = F.regexp_replace(F.regexp_replace(c, "\u0000", ""), r"^\s+|\s+$", "")
     return F.when(t != "", t)
 
@@ -45,7 +53,7 @@ def type_store_lines(lines: DataFrame) -> DataFrame:
     Cells are cleaned first and typed in a second projection (Catalyst
     collapses the two into one).
     """
-    cells = lines.select(*[clean_cell(F.col(c)).alias(c) for c in STORE_TEXT_COLUMNS], "_ingested_at")
+    cells = lines.select(*[clean_cell(c).alias(c) for c in STORE_TEXT_COLUMNS], "_ingested_at")
     typed = cells.select(
         "source_store", "order_id", "product_id",
         parse_timestamp("order_date").alias("order_date"), parse_timestamp("date_paid").alias("date_paid"),
@@ -68,7 +76,7 @@ STORE_ORDER_PREFERENCE = ("_ingested_at", "_file_name", "item_total_inr", "quant
 def newest_per_line(typed: DataFrame) -> DataFrame:
     """One row per (store, order, product): the newest load of that line."""
     cols = [c for c in STORE_ORDER_COLUMNS if c not in STORE_KEY]
-    order = [F.col(c) for c in STORE_ORDER_PREFERENCE] + [F.col(c) for c in cols]
+    order = [*STORE_ORDER_PREFERENCE, *cols]
     return latest_per_key(typed, list(STORE_KEY), order, cols).select(*STORE_ORDER_COLUMNS)
 
 

@@ -176,7 +176,8 @@ def funding_rollup(rounds: DataFrame) -> DataFrame:
 def lineitem_rounds(lineitem: DataFrame) -> DataFrame:
     """Funding rounds standing in from order lines: one round per line of
     supplier ``l_suppkey`` with the line's price, ship date and flags."""
-    return lineitem.select(F.col("l_suppkey").alias("company_id"),
+    return lineitem.where(F.col("l_suppkey").isNotNull()).select(
+                           F.col("l_suppkey").alias("company_id"),
                            F.col("l_extendedprice").cast("decimal(18,2)").alias("amount"),
                            F.to_date(F.col("l_shipdate")).alias("round_date"),
                            F.col("l_returnflag").alias("stage"), F.col("l_linestatus").alias("round_type"))
@@ -195,14 +196,14 @@ def preferred_statement(statements: DataFrame) -> DataFrame:
     cols = ["kind", "as_of", "revenue", "profit"]
     best = latest_per_key(statements, ["company_id"],
                           [kind_rank, "as_of", "_tb1", "_tb2"], cols)
-    return best.withColumn("is_profitable", F.coalesce(F.col("profit") > 0, F.lit(False)))
+    return best.withColumn("is_profitable", F.col("profit") > 0)
 
 
 def lineitem_statements(lineitem: DataFrame) -> DataFrame:
     """Statements standing in from order lines: one per line of supplier
     ``l_suppkey``, consolidated when the line status is F."""
     price = F.col("l_extendedprice")
-    return lineitem.select(
+    return lineitem.where(F.col("l_suppkey").isNotNull()).select(
         F.col("l_suppkey").alias("company_id"),
         F.when(F.col("l_linestatus") == "F", F.lit("consolidated")).otherwise(F.lit("standalone")).alias("kind"),
         F.to_date(F.col("l_shipdate")).alias("as_of"),
@@ -287,7 +288,7 @@ GROUP BY tag ORDER BY funding DESC, companies DESC, tag LIMIT 15
 FUNDING_SUMMARY_SQL = """
 WITH r AS (SELECT l_suppkey AS company_id, CAST(l_extendedprice AS DECIMAL(18,2)) AS amount,
                   CAST(l_shipdate AS DATE) AS round_date, l_returnflag AS stage, l_linestatus AS round_type
-           FROM lineitem WHERE l_extendedprice IS NOT NULL),
+           FROM lineitem WHERE l_extendedprice IS NOT NULL AND l_suppkey IS NOT NULL),
 t AS (SELECT company_id, sum(amount) AS total_raised, count(*) AS rounds, max(round_date) AS last_round_date
       FROM r GROUP BY company_id)
 SELECT t.company_id, t.total_raised::DECIMAL(38,2) AS total_raised, t.rounds::BIGINT AS rounds,
@@ -302,7 +303,28 @@ SELECT l_suppkey AS company_id,
   CAST(l_shipdate AS DATE) AS as_of, CAST(l_extendedprice AS DECIMAL(18,2)) AS revenue,
   CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) AS profit,
   CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) > 0 AS is_profitable
-FROM lineitem
+FROM lineitem WHERE l_suppkey IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY l_suppkey
   ORDER BY (l_linestatus = 'F') DESC, CAST(l_shipdate AS DATE) DESC, l_orderkey DESC, l_linenumber DESC) = 1
 """
+
+
+def _account_sql() -> str:
+    from patronlake.plans.orders import ORDER_FACT_SQL
+    from patronlake.plans.profiles import SITE_PROFILES_SQL
+    return f"""
+WITH p AS ({SITE_PROFILES_SQL}), f AS ({ORDER_FACT_SQL}),
+people AS (SELECT DISTINCT email, lower(regexp_replace(billing_company, '^\\s+|\\s+$', '', 'g')) AS m FROM p
+           WHERE regexp_matches(email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}$')
+             AND billing_company IS NOT NULL
+             AND regexp_replace(billing_company, '^\\s+|\\s+$', '', 'g') <> ''),
+members AS (SELECT DISTINCT d.company_uuid, people.email FROM directory_companies d
+            JOIN people ON people.m = lower(regexp_replace(d.name, '^\\s+|\\s+$', '', 'g'))),
+per AS (SELECT email, count(*) AS lines, sum(net_revenue) FILTER (WHERE is_completed) AS revenue FROM f GROUP BY email)
+SELECT company_uuid, count(*)::BIGINT AS contacts, coalesce(sum(lines), 0)::BIGINT AS order_lines,
+       coalesce(sum(revenue), 0)::DECIMAL(18,2) AS completed_revenue
+FROM members LEFT JOIN per ON per.email = members.email GROUP BY company_uuid
+"""
+
+
+ACCOUNT_ROLLUP_SQL = _account_sql()

@@ -240,3 +240,85 @@ def run_identity_resolution(spark, raw: RawTables, warehouse_root: str) -> DataF
 def identity_resolution_run(spark, root: str) -> DataFrame:
     from patronlake.session import fresh_path
     return run_identity_resolution(spark, RawTables(spark, root), fresh_path(spark, "warehouse"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables stating what the identity queries
+# return (the phone owner is the smallest e-mail-made id, as chosen above).
+def _records_sql() -> str:
+    from patronlake.plans.crm import CRM_CONTACTS_LATEST_SQL
+    from patronlake.plans.forms import DETECTED_FIELDS_SQL
+    return f"""
+WITH s AS (
+  SELECT user_id, max(meta_value) FILTER (WHERE meta_key = 'first_name') AS fn,
+         max(meta_value) FILTER (WHERE meta_key = 'last_name') AS ln,
+         max(meta_value) FILTER (WHERE meta_key = 'billing_phone') AS ph,
+         max(meta_value) FILTER (WHERE meta_key = 'billing_company') AS co
+  FROM site_usermeta GROUP BY user_id),
+a AS (
+  SELECT internal_customer_id, max(attribute_value) FILTER (WHERE attribute_name = 'First_Name') AS fn,
+         max(attribute_value) FILTER (WHERE attribute_name = 'Last_Name') AS ln,
+         max(attribute_value) FILTER (WHERE attribute_name = 'Phone Number') AS ph,
+         max(attribute_value) FILTER (WHERE attribute_name = 'Company_Name') AS co
+  FROM mail_attributes GROUP BY internal_customer_id),
+crm AS ({CRM_CONTACTS_LATEST_SQL}),
+det AS (SELECT form_id, meta_key FROM ({DETECTED_FIELDS_SQL}) WHERE kind = 'email'),
+ans AS (SELECT m.entry_id, max(m.meta_value) AS email FROM form_entry_meta m
+        JOIN det d ON d.form_id = m.form_id AND d.meta_key = m.meta_key GROUP BY m.entry_id)
+SELECT 'site' AS source_system, CAST(u.ID AS VARCHAR) AS source_id, nullif(u.user_email, '') AS email,
+       nullif(s.fn, '') AS first_name, nullif(s.ln, '') AS last_name, nullif(s.ph, '') AS phone,
+       nullif(s.co, '') AS company_name
+FROM site_users u LEFT JOIN s ON s.user_id = u.ID
+UNION ALL
+SELECT 'crm', crm_contact_id, nullif(email, ''), nullif(first_name, ''), nullif(last_name, ''),
+       nullif(phone_raw, ''), nullif(company_name, '') FROM crm
+UNION ALL
+SELECT 'mail', p.internal_customer_id, nullif(p.email_addr, ''), nullif(a.fn, ''), nullif(a.ln, ''),
+       nullif(a.ph, ''), nullif(a.co, '')
+FROM mail_people p LEFT JOIN a ON a.internal_customer_id = p.internal_customer_id
+UNION ALL
+SELECT 'store', source_store || ':' || order_id, max(nullif(billing_email, '')), max(nullif(billing_first_name, '')),
+       max(nullif(billing_last_name, '')), max(nullif(billing_phone, '')), max(nullif(billing_company, ''))
+FROM store_order_lines GROUP BY source_store, order_id
+UNION ALL
+SELECT 'forms', CAST(e.id AS VARCHAR), nullif(ans.email, ''), NULL, NULL, NULL, NULL
+FROM form_entries e JOIN (SELECT DISTINCT form_id FROM det) f ON f.form_id = e.form_id
+LEFT JOIN ans ON ans.entry_id = e.id WHERE e.status = 'active'
+"""
+
+
+def _xref_sql() -> str:
+    return f"""
+WITH r AS ({_records_sql()}),
+s AS (SELECT *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS ec,
+             regexp_replace(regexp_replace(phone, '[\\s\\-().+]', '', 'g'), '^0+', '') AS d FROM r),
+t AS (SELECT *, coalesce(regexp_matches(ec, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}$'), false) AS valid,
+             CASE WHEN regexp_matches(d, '^91[6-9][0-9]{{9}}$') THEN '+' || d
+                  WHEN regexp_matches(d, '^[6-9][0-9]{{9}}$') THEN '+91' || d END AS ph FROM s),
+o AS (SELECT ph, min('uc-' || md5(ec)) AS owner FROM t WHERE valid AND ph IS NOT NULL GROUP BY ph)
+SELECT CASE WHEN t.valid THEN 'uc-' || md5(t.ec)
+            WHEN t.ph IS NOT NULL THEN coalesce(o.owner, 'uc-ph-' || md5(t.ph))
+            ELSE 'uc-unk-' || md5(coalesce(t.source_system, '') || '-' || coalesce(t.source_id, '')) END
+         AS unified_contact_id,
+       t.source_system, t.source_id, CASE WHEN t.valid THEN t.ec ELSE t.email END AS email, t.ph AS phone,
+       t.first_name, t.last_name, t.company_name
+FROM t LEFT JOIN o ON o.ph = t.ph AND NOT t.valid
+"""
+
+
+IDENTITY_RECORDS_SQL = _records_sql()
+IDENTITY_XREF_SQL = _xref_sql()
+
+MATCH_REPORT_SQL = f"""
+WITH x AS ({IDENTITY_XREF_SQL}),
+m AS (SELECT *, CASE WHEN coalesce(regexp_matches(email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}$'), false)
+                     THEN 'email' WHEN starts_with(unified_contact_id, 'uc-unk-') THEN 'none'
+                     ELSE 'phone' END AS method FROM x),
+p AS (SELECT unified_contact_id, count(*) AS n FROM x GROUP BY 1)
+SELECT 'records' AS metric, source_system AS item, count(*)::BIGINT AS value FROM x GROUP BY 2
+UNION ALL SELECT 'valid_phone', source_system, count(phone)::BIGINT FROM x GROUP BY 2
+UNION ALL SELECT 'method', k, (SELECT count(*) FROM m WHERE method = k)::BIGINT
+          FROM (VALUES ('email'), ('phone'), ('none')) v(k)
+UNION ALL SELECT 'persons_by_records', CAST(n AS VARCHAR), count(*)::BIGINT FROM p GROUP BY n
+UNION ALL SELECT 'persons', 'all', count(*)::BIGINT FROM p
+"""

@@ -384,3 +384,15 @@ SELECT CAST(created_at AS DATE) AS event_date, count(*)::BIGINT AS events,
        count(DISTINCT delivery_id)::BIGINT AS deliveries, (count(*) FILTER (WHERE metric = 'opened'))::BIGINT AS opens
 FROM mail_metrics GROUP BY 1
 """
+
+CITY_LEADS_SQL = """
+WITH m AS (SELECT user_id,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_city') AS city,
+    max(meta_value) FILTER (WHERE meta_key = 'first_name') AS first_name,
+    max(meta_value) FILTER (WHERE meta_key = 'last_name') AS last_name,
+    max(meta_value) FILTER (WHERE meta_key = 'billing_company') AS company
+  FROM site_usermeta GROUP BY user_id)
+SELECT u.ID AS user_id, lower(regexp_replace(u.user_email, '^\\s+|\\s+$', '', 'g')) AS email,
+       m.first_name, m.last_name, m.company
+FROM site_users u JOIN m ON m.user_id = u.ID WHERE lower(trim(m.city)) = 'bengaluru'
+"""

@@ -196,3 +196,24 @@ FROM mail_metrics
 WHERE metric = 'opened' AND newsletter_id IS NOT NULL AND internal_customer_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+def _conversion_sql() -> str:
+    from patronlake.plans.orders import ORDER_ROLLUP_SQL
+    from patronlake.plans.profiles import MAIL_PROFILES_SQL
+    topics = " UNION ALL ".join(
+        f"SELECT 'topic_{i}' AS topic, count(*) FILTER (WHERE topic_{i} = 'subscribed')::BIGINT AS subscribers, "
+        f"count(*) FILTER (WHERE topic_{i} = 'subscribed' AND pays)::BIGINT AS paying FROM j" for i in range(1, 6))
+    return f"""
+WITH p AS ({MAIL_PROFILES_SQL}), r AS ({ORDER_ROLLUP_SQL}),
+payers AS (SELECT DISTINCT email FROM r WHERE completed_lines > 0),
+j AS (SELECT p.*, payers.email IS NOT NULL AS pays FROM p LEFT JOIN payers ON payers.email = p.email),
+t AS ({topics})
+SELECT topic, subscribers, paying,
+  CASE WHEN subscribers > 0 THEN CAST(round(CAST(paying AS DECIMAL(20,0)) * 100 / subscribers, 1) AS DOUBLE) END
+    AS conversion_pct
+FROM t
+"""
+
+
+NEWSLETTER_CONVERSION_SQL = _conversion_sql()

@@ -293,3 +293,29 @@ ORDER_STATUS_SQL = f"""
 WITH f AS ({ORDER_FACT_SQL})
 SELECT status, count(*)::BIGINT AS lines FROM f GROUP BY status ORDER BY lines DESC, status ASC NULLS FIRST
 """
+
+TICKET_HISTORY_SQL = """
+WITH c AS (
+  SELECT nullif(regexp_replace(order_id, '^\\s+|\\s+$', '', 'g'), '') AS order_id,
+    nullif(regexp_replace(order_date, '^\\s+|\\s+$', '', 'g'), '') AS od,
+    nullif(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g'), '') AS order_status,
+    lower(regexp_replace(billing_email, '^\\s+|\\s+$', '', 'g')) AS email,
+    nullif(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g'), '') AS product_name,
+    TRY_CAST(nullif(regexp_replace(order_total_inr, '[₹,\\s]', '', 'g'), '') AS DECIMAL(18,2)) AS order_total,
+    TRY_CAST(nullif(regexp_replace(item_total_inr, '[₹,\\s]', '', 'g'), '') AS DECIMAL(18,2)) AS item_total,
+    TRY_CAST(nullif(regexp_replace(refund_total, '[₹,\\s]', '', 'g'), '') AS DECIMAL(18,2)) AS refund,
+    _file_name AS source_file
+  FROM store_order_lines)
+SELECT order_id,
+  coalesce(CASE WHEN regexp_matches(od, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$') THEN try_strptime(od, '%Y-%m-%d %H:%M:%S') END,
+           CASE WHEN regexp_matches(od, '^\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}$') THEN try_strptime(od, '%d/%m/%Y %H:%M') END,
+           CASE WHEN regexp_matches(od, '^\\d{4}-\\d{2}-\\d{2}$') THEN try_strptime(od, '%Y-%m-%d') END) AS order_date,
+  order_status, email, product_name, order_total, item_total,
+  CAST(CASE WHEN refund > 0 THEN refund
+            WHEN lower(order_status) IN ('refunded', 'wc-refunded') THEN order_total ELSE 0 END AS DECIMAL(18,2))
+    AS refund_amount,
+  source_file
+FROM c
+WHERE regexp_matches(email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{2,}$')
+  AND NOT contains(email, 'test') AND NOT contains(email, 'example')
+"""

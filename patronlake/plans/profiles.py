@@ -272,3 +272,65 @@ SELECT trim(billing_city) AS city, count(*)::BIGINT AS profiles FROM p
 WHERE billing_city IS NOT NULL AND trim(billing_city) <> ''
 GROUP BY 1 ORDER BY profiles DESC, city ASC LIMIT 15
 """
+
+_NOTHING = "CASE WHEN regexp_replace({v}, '^\\s+|\\s+$', '', 'g') = '' OR lower(regexp_replace({v}, '^\\s+|\\s+$', '', 'g')) IN ('none', 'nan', 'n/a') THEN NULL ELSE {v} END"
+
+
+def _topic(i: int) -> str:
+    t = f"TRY(CAST(json_extract(prefs, '$.topics.topic_{i}') AS BOOLEAN))"
+    return f"CASE WHEN {t} THEN 'subscribed' WHEN NOT {t} THEN 'unsubscribed' ELSE 'unknown' END AS topic_{i}"
+
+
+MAIL_PROFILES_SQL = f"""
+WITH a AS (
+  SELECT internal_customer_id, attribute_name, {_NOTHING.format(v='attribute_value')} AS v FROM mail_attributes),
+m AS (
+  SELECT internal_customer_id,
+    max(v) FILTER (WHERE attribute_name = 'First_Name') AS first_name,
+    max(v) FILTER (WHERE attribute_name = 'Last_Name') AS last_name,
+    max(v) FILTER (WHERE attribute_name = 'Phone Number') AS phone,
+    max(v) FILTER (WHERE attribute_name = 'Company_Name') AS ca,
+    max(v) FILTER (WHERE attribute_name = 'Company Name') AS cb,
+    max(v) FILTER (WHERE attribute_name = 'Designation') AS designation,
+    max(v) FILTER (WHERE attribute_name = 'cio_city') AS city,
+    max(v) FILTER (WHERE attribute_name = 'Plus_Membership_Type') AS membership_type,
+    max(v) FILTER (WHERE attribute_name = 'Plus_Membership_Expiry_Date') AS expiry,
+    max(v) FILTER (WHERE attribute_name = 'unsubscribed') AS unsub,
+    max(v) FILTER (WHERE attribute_name = 'Whatsapp_Optin') AS wa,
+    max(v) FILTER (WHERE attribute_name = 'cio_subscription_preferences') AS prefs
+  FROM a GROUP BY internal_customer_id),
+j AS (SELECT p.internal_customer_id, p.email_addr, p.suppressed, m.* EXCLUDE (internal_customer_id)
+      FROM mail_people p LEFT JOIN m ON m.internal_customer_id = p.internal_customer_id),
+t AS (
+  SELECT internal_customer_id, lower(regexp_replace(email_addr, '^\\s+|\\s+$', '', 'g')) AS email, suppressed,
+    first_name, last_name, phone, coalesce(ca, cb) AS company, designation, city, membership_type,
+    CAST(try_strptime(regexp_replace(expiry, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE) AS membership_expiry,
+    CASE WHEN lower(regexp_replace(unsub, '^\\s+|\\s+$', '', 'g')) IN ('true', '1') THEN true
+         WHEN lower(regexp_replace(unsub, '^\\s+|\\s+$', '', 'g')) IN ('false', '0') THEN false END AS unsubscribed,
+    CASE WHEN lower(regexp_replace(wa, '^\\s+|\\s+$', '', 'g')) IN ('yes', 'true') THEN 'Yes' ELSE 'No' END
+      AS whatsapp_optin,
+    {', '.join(_topic(i) for i in range(1, 7))}
+  FROM j)
+SELECT *, ({' + '.join(f"(topic_{i} = 'subscribed')::INT" for i in range(1, 7))})::INT AS topics_subscribed FROM t
+"""
+
+REACHABILITY_SQL = f"""
+WITH p AS ({MAIL_PROFILES_SQL}),
+best AS (SELECT * FROM p WHERE email IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY email ORDER BY internal_customer_id DESC) = 1),
+e AS (SELECT DISTINCT lower(regexp_replace(user_email, '^\\s+|\\s+$', '', 'g')) AS email FROM site_users)
+SELECT e.email, b.internal_customer_id,
+  CASE WHEN b.unsubscribed THEN 'unsubscribed' WHEN b.suppressed THEN 'suppressed'
+       WHEN b.internal_customer_id IS NOT NULL THEN 'reachable' ELSE 'not_in_marketing' END AS reachability,
+  coalesce(b.whatsapp_optin, 'No') AS whatsapp_optin
+FROM e LEFT JOIN best b ON b.email = e.email
+WHERE regexp_matches(e.email, '^[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{{2,}}$')
+"""
+
+NEWSLETTER_AUDIENCE_SQL = f"""
+WITH p AS ({MAIL_PROFILES_SQL})
+SELECT measure, profiles FROM (
+  {' UNION ALL '.join(f"SELECT 'topic_{i}' AS measure, count(*) FILTER (WHERE topic_{i} = 'subscribed')::BIGINT AS profiles FROM p" for i in range(1, 7))}
+  UNION ALL SELECT 'whatsapp', count(*) FILTER (WHERE whatsapp_optin = 'Yes')::BIGINT FROM p
+  UNION ALL SELECT 'unsubscribed', count(*) FILTER (WHERE unsubscribed)::BIGINT FROM p)
+"""

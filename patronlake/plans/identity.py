@@ -128,12 +128,9 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     owners = (staged.where(F.col("_valid") & F.col("_phone").isNotNull())
               .groupBy(F.col("_phone").alias("_owner_phone"))
               .agg(F.min("_email_id").alias("_phone_owner")))
-    need_phone = staged.where(~F.col("_valid") & F.col("_phone").isNotNull())
-    matched = need_phone.join(owners, need_phone["_phone"] == owners["_owner_phone"], "left")
-    rest = staged.where(F.col("_valid") | F.col("_phone").isNull()) \
-        .withColumn("_owner_phone", F.lit(None).cast("string")) \
-        .withColumn("_phone_owner", F.lit(None).cast("string"))
-    allrec = rest.unionByName(matched)
+    # One pass over the records: only records without a valid e-mail look up
+    # the owner of their phone (an equi-join with an extra condition).
+    allrec = staged.join(owners, (staged["_phone"] == owners["_owner_phone"]) & ~staged["_valid"], "left")
     uid = F.coalesce(
         F.col("_email_id"),
         F.when(F.col("_phone").isNotNull(),

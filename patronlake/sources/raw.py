@@ -47,3 +47,34 @@ class RawTables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int = 64,
+                    fetch_size: int = 100_000) -> DataFrame:
+    """Read a whole database table in parallel.
+
+    With a numeric ``partition_column`` and its bounds the table is read as
+    ``num_partitions`` range queries at once instead of one long cursor; rows
+    are fetched ``fetch_size`` at a time. The result feeds the table-copy job,
+    which replaces a raw table only when the source is not empty.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table) \
+        .option("fetchsize", str(fetch_size))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions)))
+    return reader.load()
+
+
+def read_jdbc_query(spark: SparkSession, url: str, query: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read the result of one source-side query (for example, one post type of a
+    shop's posts table); Spark pushes column pruning and filters into it."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

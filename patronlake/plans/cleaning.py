@@ -227,7 +227,7 @@ def classify_form_names(spark, root: str) -> DataFrame:
                         taxonomy.form_edition(n).alias("edition"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what the audits above return; tests compare the two.
 _TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"

@@ -239,7 +239,7 @@ def person_portfolio(investors: DataFrame, investments: DataFrame, rounds: DataF
                       F.col("name").alias("investor_name"), "rounds", "companies")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statements over the landed tables stating what the queries above return.
 _TAGS = ("list_filter(list_transform(string_split(coalesce({}, ''), ','), "
          "lambda s: regexp_replace(s, '^\\s+|\\s+$', '', 'g')), lambda s: s <> '')")

@@ -164,7 +164,7 @@ def deal_fact(deals: DataFrame, crm_contacts: DataFrame, crm_companies: DataFram
                     "contact_ids", "company_ids", "created_at", "modified_at")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statement over the landed log stating what crm_contacts_latest returns.
 CRM_CONTACTS_LATEST_SQL = """
 WITH r AS (

@@ -239,7 +239,7 @@ def identity_resolution_run(spark, root: str) -> DataFrame:
     return run_identity_resolution(spark, RawTables(spark, root), fresh_path(spark, "warehouse"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statements over the landed tables stating what the identity queries
 # return (the phone owner is the smallest e-mail-made id, as chosen above).
 def _records_sql() -> str:

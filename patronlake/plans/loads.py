@@ -377,7 +377,7 @@ def land_payments(spark: SparkSession, payloads: DataFrame, table_root: str) ->
     return table.publish(merged)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statement stating the per-day report of the event sink (UTC session).
 METRICS_BY_DAY_SQL = """
 SELECT CAST(created_at AS DATE) AS event_date, count(*)::BIGINT AS events,

@@ -169,7 +169,7 @@ def approx_newsletter_reach(spark, root: str) -> DataFrame:
     return approx_reach(RawTables(spark, root).mail_metrics)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statements over the landed tables stating what the reports return
 # (the session time zone of the DuckDB connection is UTC).
 EMAIL_FUNNEL_SQL = """

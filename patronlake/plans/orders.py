@@ -175,7 +175,7 @@ def report_order_status(spark, root: str) -> DataFrame:
     return order_status_distribution(fact_orders_from(spark, root))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statements over the landed store lines stating what the order table,
 # the order fact and the order reports return (UTC session).
 def _cell(c: str) -> str:

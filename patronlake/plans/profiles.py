@@ -217,7 +217,7 @@ def profile_field_population(spark, root: str) -> DataFrame:
     })
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- result as a SQL statement
 # DuckDB statements over the landed tables stating what the queries above return.
 SITE_PROFILES_SQL = """
 WITH m AS (

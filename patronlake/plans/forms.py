@@ -31,9 +31,12 @@ def form_fields(form_definitions: DataFrame) -> DataFrame:
     Sub-inputs (ids like ``4.3``) inherit the parent's type; their label is the
     custom label when set, else the label. Malformed definitions give no rows.
     """
+    # Ids may be bare JSON numbers; they are quoted first so that, for example,
+    # 4.10 is kept as written instead of being read back as 4.1.
+    quoted = F.regexp_replace(F.col("display_meta"), r'"id"\s*:\s*(-?[0-9][0-9.eE+-]*)', '"id":"$1"')
     parsed = form_definitions.select(
         "form_id", F.col("title").alias("form_title"),
-        F.from_json(F.col("display_meta"), DISPLAY_META_SCHEMA)["fields"].alias("fields"))
+        F.from_json(quoted, DISPLAY_META_SCHEMA)["fields"].alias("fields"))
     fields = parsed.select("form_id", "form_title", F.explode("fields").alias("f"))
     top = fields.select(
         "form_id", "form_title", F.col("f.id").alias("field_id"),

@@ -157,3 +157,16 @@ def test_column_and_name_forms_agree(spark, fn):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     rows = df.select(fn(F.col("v")).alias("a"), fn("v").alias("b")).collect()
     assert all(r["a"] == r["b"] for r in rows)
+
+
+def test_form_field_ids_kept_as_written(spark):
+    from patronlake.plans.forms import form_fields
+    # A made-up form definition with numeric and quoted sub-input ids.
+    meta = ('{"fields":[{"id":4,"type":"name","label":"Name","inputs":['
+            '{"id":4.10,"label":"First","customLabel":""},{"id":"4.6","label":"Last","customLabel":"Surname"}]},'
+            '{"id":7,"type":"email","label":"Email","inputs":null}]}')
+    defs = spark.createDataFrame([(1, "T", meta), (2, "Broken", "{not json")], "form_id long, title string, display_meta string")
+    rows = sorted((r["form_id"], r["field_id"], r["parent_field_id"], r["field_type"], r["label"])
+                  for r in form_fields(defs).collect())
+    assert rows == [(1, "4", None, "name", "Name"), (1, "4.10", "4", "name", "First"),
+                    (1, "4.6", "4", "name", "Surname"), (1, "7", None, "email", "Email")]

@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus operators: input columns, written intermediate tables."""
+"""Small helpers shared by the corpus operators: input tables, tokenizer files, words."""
 
 from __future__ import annotations
 
@@ -6,26 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.session import fresh_path
-
-WHITE_SPACE = r" \t\n\x0B\f\r"
+# A word is a run of characters other than the ASCII space and tab to carriage return.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared storage and read it back.
-
-    Later steps start from these files, so a lost executor costs only its own
-    running tasks, and nothing upstream is computed twice.
-    """
-    path = fresh_path(df.sparkSession, "corpus", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

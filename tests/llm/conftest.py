@@ -10,3 +10,9 @@ import pytest
 @pytest.fixture(scope="session")
 def tokenizer_folder() -> str:
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables() -> str:
+    """The smallest set of tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -13,8 +13,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from patronlake.functions.sqlfn import column_ref, q
+from patronlake.session import written
 
 
 def _col(c: str | Column) -> Column:
@@ -78,33 +80,40 @@ def latest_struct_per_key(df: DataFrame, keys: Sequence[str],
     return latest_per_key(df, keys, [*order, *columns], columns)
 
 
-# --------------------------------------------------------- surrogate keys
-def dense_keys(df: DataFrame, order_col: str, key_name: str,
-               num_partitions: int | None = None) -> DataFrame:
+# --------------------------------------------------------- ordered positions
+def ordered_positions(df: DataFrame, order: Sequence[str], within: Sequence[str] = (),
+                      name: str = "position") -> DataFrame:
+    """Add each row's place 0, 1, 2, ... in ``order`` among the rows equal in ``within``.
+
+    A plain ``row_number`` would pull a whole group into one task. Here rows
+    are dealt into sorted ranges and written once together with their range
+    and place in it, so counting and numbering see the very same ranges. The
+    counts, one small row per range and group, then say how many rows of the
+    group come in earlier ranges. NULLs come first and are equal to each other.
+    """
+    keys = [*within, *order]
+    place = F.monotonically_increasing_id()
+    ranged = written(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place), "ordered")
+    ranged = ranged.withColumn("_range", F.shiftright("_place", 33))
+    counts = ranged.groupBy("_range", *within).agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    earlier = (Window.partitionBy(*within).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    shifts = counts.select(F.col("_range").alias("_of"), *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(within)],
+                           (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = F.col("_range") == F.col("_of")
+    for i, c in enumerate(within):
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
+    return (ranged.join(shifts, same).withColumn(name, F.col("_place") + F.col("_shift"))
+            .select(*df.columns, name))
+
+
+def dense_keys(df: DataFrame, order_col: str, key_name: str) -> DataFrame:
     """Add dense keys 1..N in ``order_col`` order (values must be unique).
 
-    A global ``row_number`` would pull every row into one task. Instead rows
-    are range-partitioned by the key and sorted inside each partition; each
-    row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits), and
-    per-partition counts - one small row per partition - give cumulative
-    offsets that are broadcast back. Keys change when rows are inserted.
+    Keys change when rows are inserted.
     """
-    n = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-              .sortWithinPartitions(order_col)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
-                   .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql.window import Window
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    keyed = ranged.join(F.broadcast(offsets), "_part", "left")
-    return keyed.withColumn(key_name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1)
-                            .cast("bigint")).drop("_mid", "_part", "_pos", "_offset")
+    return (ordered_positions(df, [order_col], name=key_name)
+            .withColumn(key_name, F.col(key_name) + 1))
 
 
 # ------------------------------------------------------------------ merges

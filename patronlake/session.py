@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the warehouse relies on: adaptive execution re-plans
 # joins and coalesces small shuffles at run time, skew-join handling splits hot
@@ -41,13 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting must point at storage every executor can reach;
     jobs write their intermediate tables and stream checkpoints below it. When
-    the setting is absent (a local session in a test), a fresh folder is made
-    and recorded in the session so later calls agree.
+    a local session lacks the setting, a fresh folder is made and recorded in
+    the session so later calls agree; a cluster without it is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         current = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -66,8 +68,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
         else work_path(spark, uuid.uuid4().hex[:12])
 
 
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in ("1", "true", "yes")
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back.
+
+    Later steps start from these files, so a lost executor costs only its own
+    running tasks, and nothing upstream is computed twice.
+    """
+    path = fresh_path(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

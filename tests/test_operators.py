@@ -26,13 +26,19 @@ def test_latest_per_key_nulls_lose_and_ties_break(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 2, 3, "z"), ("b", None, 1, "w")]
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_dense_keys_match_row_number(spark, partitions):
-    ids = [f"id-{i:04d}" for i in range(0, 500, 3)]
-    df = spark.createDataFrame([(i,) for i in ids], "u string").repartition(5)
-    keyed = core.dense_keys(df, "u", "k", num_partitions=partitions)
-    brute = df.withColumn("k", F.row_number().over(Window.orderBy("u")).cast("bigint"))
-    assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, brute.collect()))
+def test_dense_keys_are_gap_free_over_many_ranges(spark):
+    df = spark.range(300_000).selectExpr("concat('id-', lpad(id * 7, 8, '0')) AS u", "id", "repeat('x', 40) AS filler")
+    keyed = core.dense_keys(df.repartition(5), "u", "k")
+    assert keyed.columns == ["u", "id", "filler", "k"]
+    assert keyed.where("k <> id + 1").count() == 0 and keyed.count() == 300_000
+
+
+def test_positions_start_anew_in_every_group(spark):
+    rows = [(g, i) for g in ("a", "b", None) for i in range(50)] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(4)
+    got = {(r.g, r.v): r.position for r in core.ordered_positions(df, ["v"], ["g"]).collect()}
+    want = {(g, i): i + (g == "a") for g in ("a", "b", None) for i in range(50)} | {("a", None): 0}
+    assert got == want
 
 
 def test_upsert_is_idempotent_and_treats_null_key_as_empty(spark):

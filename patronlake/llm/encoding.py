@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
-import numpy as np
-
 END_OF_DOCUMENT = 2
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 600_000
+# How byte-level vocabularies spell a space.
+SPACE_LETTER = "\u0120"
 # Unit separators are white space to Python but not to the tokenizers' patterns.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _PIECES = re.compile(r"\s*\S+|\s+")
@@ -25,8 +26,9 @@ _PIECES = re.compile(r"\s*\S+|\s+")
 class TextEncoder:
     """Token ids as little-endian unsigned 32-bit bytes.
 
-    ``memo_entries`` bounds the memory; pieces beyond it are encoded anew each
-    time, with the same result.
+    Serves byte-level vocabularies and those that mark word ends, which ignore
+    case and white space. ``memo_entries`` bounds the memory; pieces beyond it
+    are encoded anew each time, with the same result.
     """
 
     def __init__(self, tokenizer_file: str, memo_entries: int = MEMO_ENTRIES):
@@ -35,12 +37,31 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._marks_word_ends = bool(self._model.end_of_word_suffix)
         self._memo: dict[str, bytes] = {}
         self._free = memo_entries
 
     def _direct(self, texts: Sequence[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _pieces(self, text: str) -> list[str]:
+        if self._marks_word_ends:
+            return (text.lower() if text.isascii() else text.encode().lower().decode()).split()
+        return _PIECES.findall(text)
+
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """Plain words go straight to the merges; they need no normalizing or splitting."""
+        found, others, merge = {}, [], self._model.tokenize
+        for piece in pieces:
+            word = piece if self._marks_word_ends else piece[1:]
+            if word.isascii() and word.isalpha() and (self._marks_word_ends or piece[0] == " "):
+                tokens = merge(word if self._marks_word_ends else SPACE_LETTER + word)
+                found[piece] = array("I", [t.id for t in tokens]).tobytes()
+            else:
+                others.append(piece)
+        found.update(zip(others, self._direct(others)))
+        return found
 
     def encode(self, texts: Sequence[str | None], end: int | None = END_OF_DOCUMENT) -> list[bytes]:
         """The ids of each text (a null counts as empty), followed by ``end`` unless None."""
@@ -51,7 +72,7 @@ class TextEncoder:
             if any(c in text for c in _SEPARATORS):
                 parts.append(self._direct([text]))
                 continue
-            pieces = _PIECES.findall(text)
+            pieces = self._pieces(text)
             ids = list(map(known, pieces))
             at = -1
             try:
@@ -60,14 +81,13 @@ class TextEncoder:
                     unknown.setdefault(pieces[at], []).append((ids, at))
             except ValueError:
                 parts.append(ids)
-        new = list(unknown)
-        for piece, ids in zip(new, self._direct(new)):
+        for piece, ids in self._encode_new(list(unknown)).items():
             for row, at in unknown[piece]:
                 row[at] = ids
             if self._free > 0 and len(piece) < 64:
                 self._memo[piece] = ids
                 self._free -= 1
-        tail = b"" if end is None else np.array([end], dtype="<u4").tobytes()
+        tail = b"" if end is None else array("I", [end]).tobytes()
         return [b"".join(ids) + tail for ids in parts]
 
 

@@ -81,8 +81,8 @@ def with_size(documents: DataFrame) -> DataFrame:
 
 def mixed_texts(documents: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken."""
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return mix_sources(with_size(documents)).withColumn("copies", copies).select(*documents.columns)
+    rows = with_size(documents.select(F.struct(*documents.columns).alias("whole"), "source", "text")).drop("text")
+    return mix_sources(rows).select("whole", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("whole.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,5 @@ def test_mixed_texts_repeat_whole_rows(spark):
     got = Counter(tuple(r) for r in mixed_texts(df).collect())
     assert set(got) <= set(rows) and max(got.values()) <= 2 and mixed_texts(df).columns == df.columns
     assert mixed_texts(df.where("false")).count() == 0
+    clashing = df.selectExpr("*", "1 AS size", "'x' AS target", "2 AS copies")
+    assert mixed_texts(clashing).columns == clashing.columns and mixed_texts(clashing).count() == sum(got.values())

@@ -32,11 +32,6 @@ def is_valid_email(normalized: Column) -> Column:
     return F.regexp_like(normalized, F.lit(VALID_EMAIL))
 
 
-def valid_email_or_null(c: Column) -> Column:
-    e = normalize_email(c)
-    return F.when(is_valid_email(e), e)
-
-
 def _junk_sql(x: str) -> str:
     markers = " OR ".join(f"contains({x}, {q(m)})" for m in JUNK_EMAIL_MARKERS)
     return f"({markers} OR startswith({x}, './') OR startswith({x}, '../'))"
@@ -64,14 +59,6 @@ def is_junk_email(normalized: Column) -> Column:
     return call("pl_junk_email", normalized)
 
 
-def phone_digits(c: Column, strip_zeros: bool = True) -> Column:
-    """Remove white space and ``-().+``; optionally leading zeros."""
-    d = F.regexp_replace(c, r"[\s\-().+]", "")
-    if strip_zeros:
-        d = F.regexp_replace(d, r"^0+", "")
-    return d
-
-
 def normalize_phone(c: Column, strip_zeros: bool = True) -> Column:
     """Indian mobile number in ``+91XXXXXXXXXX`` form, else NULL.
 

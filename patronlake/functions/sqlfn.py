@@ -9,13 +9,15 @@ whole-stage generated code like any built-in expression.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _DEFINITIONS: dict[str, tuple[str, str, Callable[..., str]]] = {}
-_REGISTERED: dict[int, set[str]] = {}
+_REGISTERED: dict[str, set[str]] = {}
 
 
 def q(text: str) -> str:
@@ -37,6 +39,17 @@ def case_rlike(subject: str, rules: Iterable[tuple[str, str]], default: str = "N
     return f"CASE {whens} ELSE {default} END" if whens else default
 
 
+def case_words(subject: str, vocabulary: Mapping[str, Iterable[str]], default: str = "NULL") -> str:
+    """``CASE`` returning the first label one of whose words stands in the lower-case ``subject``.
+
+    Words are whole words; the parts of a phrase may be joined by spaces, dots, hyphens or underscores.
+    """
+    def pattern(words: Iterable[str]) -> str:
+        return "(?<![a-z0-9])(" + "|".join(re.escape(w).replace("\\ ", "[ ._-]+") for w in words) + ")(?![a-z0-9])"
+
+    return case_rlike(subject, [(pattern(words), label) for label, words in vocabulary.items()], default)
+
+
 def case_like(subject: str, rules: Iterable[tuple[Iterable[str], str]], default: str = "NULL") -> str:
     """``CASE`` returning the label of the first rule with a matching LIKE pattern."""
     parts = []
@@ -53,7 +66,12 @@ def define(name: str, params: str, returns: str, body: Callable[..., str]) -> No
 
 
 def _ensure(spark: SparkSession, name: str) -> None:
-    done = _REGISTERED.setdefault(id(spark), set())
+    # Temporary functions belong to one session of one application; a session's own setting tells it apart.
+    session = spark.conf.get("patronlake.session", None)
+    if session is None:
+        session = uuid.uuid4().hex
+        spark.conf.set("patronlake.session", session)
+    done = _REGISTERED.setdefault(f"{spark.sparkContext.applicationId}/{session}", set())
     if name in done:
         return
     params, returns, body = _DEFINITIONS[name]

@@ -69,17 +69,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
                              *[f"_pick.{column_ref(c)} AS {column_ref(c)}" for c in columns])
 
 
-def latest_struct_per_key(df: DataFrame, keys: Sequence[str],
-                          order: Sequence[Column | str],
-                          columns: Sequence[str]) -> DataFrame:
-    """Like :func:`latest_per_key` with a fully deterministic choice.
-
-    The row's own columns are appended to the ordering, so even rows tied on
-    ``order`` resolve the same way in every run.
-    """
-    return latest_per_key(df, keys, [*order, *columns], columns)
-
-
 # --------------------------------------------------------- ordered positions
 def ordered_positions(df: DataFrame, order: Sequence[str], within: Sequence[str] = (),
                       name: str = "position") -> DataFrame:

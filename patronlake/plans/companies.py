@@ -224,19 +224,16 @@ def person_portfolio(investors: DataFrame, investments: DataFrame, rounds: DataF
     companies invested in, keyed by the id without its prefix.
 
     ``investors``: investor_id, name; ``investments``: round_id, investor_id;
-    ``rounds``: round_id, company_name. Distinct counts are two-level
-    aggregations, so an investor holding most rounds costs no big set.
+    ``rounds``: round_id, company_name.
     """
     persons = investors.where(F.col("investor_id").startswith("P-"))
-    inv = investments.join(persons.select("investor_id"), "investor_id", "left_semi").join(rounds, "round_id")
-    pairs = inv.select("investor_id", "round_id", "company_name").distinct()
-    rounds_n = pairs.select("investor_id", "round_id").distinct().groupBy("investor_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rounds"))
-    companies_n = pairs.select("investor_id", "company_name").distinct().groupBy("investor_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("companies"))
-    out = persons.join(rounds_n, "investor_id").join(companies_n, "investor_id")
-    return out.select(F.regexp_replace(F.col("investor_id"), r"^P-", "").alias("person_id"),
-                      F.col("name").alias("investor_name"), "rounds", "companies")
+    pairs = investments.join(rounds, "round_id").groupBy("investor_id", "company_name").agg(
+        F.count_distinct("round_id").alias("rounds"))
+    held = pairs.groupBy("investor_id").agg(F.sum("rounds").cast("bigint").alias("rounds"),
+                                            F.array_sort(F.collect_list("company_name")).alias("companies"))
+    return persons.join(held, "investor_id").select(
+        F.regexp_replace(F.col("investor_id"), r"^P-", "").alias("person_id"),
+        F.col("name").alias("investor_name"), "rounds", "companies")
 
 
 # ------------------------------------------------- result as a SQL statement

@@ -71,6 +71,7 @@ def current_crm_contacts(log: DataFrame) -> DataFrame:
         # Extra attributes used downstream (not part of the published table).
         F.col("industry").alias("_industry"), F.col("city").alias("_city"),
         F.col("state").alias("_state"), F.col("country").alias("_country"),
+        F.col("linkedin_url").alias("_linkedin_url"),
         F.col("lead_source").alias("_lead_source"), F.col("mobile_phone").alias("_mobile_phone"),
     )
 

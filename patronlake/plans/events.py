@@ -52,7 +52,7 @@ def fact_event_attendance(spark, root: str) -> DataFrame:
 
 # ---------------------------------------------------------- participation
 # Rank of a pass tier (higher wins when choosing a grain's representative row).
-PASS_RANK = {label: len(taxonomy.PASS_TIER_RULES) - i for i, (_, label) in enumerate(taxonomy.PASS_TIER_RULES)}
+PASS_RANK = {tier: len(taxonomy.PASS_TIER_WORDS) - i for i, tier in enumerate(taxonomy.PASS_TIER_WORDS)}
 
 EVENT_COLUMNS = (
     "event_key", "unified_contact_id", "email", "franchise", "edition_year", "role", "event_name",
@@ -132,11 +132,11 @@ def event_participation(spark, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- calendar
 def edition_dates(events: DataFrame) -> DataFrame:
-    """Per franchise and edition year: the first paid interaction and the
-    next edition's date. The calendar holds one row per franchise and year,
-    so the ordered window over it is small."""
-    cal = events.where(F.col("franchise").isNotNull()).groupBy("franchise", "edition_year").agg(
-        F.min(F.when(F.col("is_paid"), F.col("interaction_date"))).alias("edition_date"))
+    """Per franchise and year of an edition that sold tickets: the date of the
+    first sale, and that of the next such edition. The calendar holds one row
+    per franchise and year, so the ordered window over it is small."""
+    cal = events.where("is_paid AND franchise IS NOT NULL AND edition_year IS NOT NULL").groupBy(
+        "franchise", "edition_year").agg(F.min("interaction_date").alias("edition_date"))
     w = Window.partitionBy("franchise").orderBy("edition_year")
     return cal.withColumn("next_edition_date", F.lead("edition_date").over(w))
 
@@ -149,7 +149,7 @@ def edition_calendar(spark, root: str) -> DataFrame:
 def event_rollup_from(events: DataFrame) -> DataFrame:
     """Per person: paid and free event counts, franchises, editions, years,
     revenue, refunds, last date, and disjoint paid and registered name lists.
-    Programs are counted apart."""
+    Programs are only counted, apart from all of these."""
     p = events.where(F.col("unified_contact_id").isNotNull())
     not_prog = ~F.col("is_program")
     edition = F.concat_ws(" ", F.col("franchise"), F.col("edition_year").cast("string"))
@@ -157,14 +157,15 @@ def event_rollup_from(events: DataFrame) -> DataFrame:
         F.count_if(F.col("is_paid") & not_prog).cast("bigint").alias("paid_events"),
         F.count_if(~F.col("is_paid") & not_prog).cast("bigint").alias("free_events"),
         F.count_if(F.col("is_program")).cast("bigint").alias("programs"),
-        F.count_if(F.col("role") == "attendee").cast("bigint").alias("total_event_orders"),
+        F.count_if((F.col("role") == "attendee") & not_prog).cast("bigint").alias("total_event_orders"),
         F.size(F.collect_set(F.when(not_prog, F.col("franchise")))).cast("bigint").alias("distinct_franchises"),
         F.size(F.collect_set(F.when(not_prog, edition))).cast("bigint").alias("distinct_editions"),
-        F.min("edition_year").alias("first_event_year"), F.max("edition_year").alias("last_event_year"),
-        F.array_sort(F.collect_set(F.when(F.col("is_paid"), F.col("edition_year")))).alias("paid_years"),
-        F.sum("revenue_paid").cast(MONEY).alias("event_revenue"),
-        F.sum("revenue_refunded").cast(MONEY).alias("event_refunds"),
-        F.max("interaction_date").alias("last_event_date"))
+        F.min(F.when(not_prog, F.col("edition_year"))).alias("first_event_year"),
+        F.max(F.when(not_prog, F.col("edition_year"))).alias("last_event_year"),
+        F.array_sort(F.collect_set(F.when(F.col("is_paid") & not_prog, F.col("edition_year")))).alias("paid_years"),
+        F.sum(F.when(not_prog, F.col("revenue_paid")).otherwise(0)).cast(MONEY).alias("event_revenue"),
+        F.sum(F.when(not_prog, F.col("revenue_refunded")).otherwise(0)).cast(MONEY).alias("event_refunds"),
+        F.max(F.when(not_prog, F.col("interaction_date"))).alias("last_event_date"))
     per_edition = (p.where(not_prog).groupBy("unified_contact_id", "franchise", "edition_year")
                    .agg(F.bool_or("is_paid").alias("paid")))
     name = F.concat_ws(" ", F.col("franchise"), F.col("edition_year").cast("string"))

@@ -128,9 +128,11 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     owners = (staged.where(F.col("_valid") & F.col("_phone").isNotNull())
               .groupBy(F.col("_phone").alias("_owner_phone"))
               .agg(F.min("_email_id").alias("_phone_owner")))
-    # One pass over the records: only records without a valid e-mail look up
-    # the owner of their phone (an equi-join with an extra condition).
-    allrec = staged.join(owners, (staged["_phone"] == owners["_owner_phone"]) & ~staged["_valid"], "left")
+    # Only records with a phone and no valid e-mail look up the owner of their
+    # phone; all others, most of the input, stay out of the shuffle.
+    asks = ~F.col("_valid") & F.col("_phone").isNotNull()
+    found = staged.where(asks).join(owners, F.col("_phone") == F.col("_owner_phone"), "left").drop("_owner_phone")
+    allrec = staged.where(~asks).withColumn("_phone_owner", F.lit(None).cast("string")).unionByName(found)
     uid = F.coalesce(
         F.col("_email_id"),
         F.when(F.col("_phone").isNotNull(),

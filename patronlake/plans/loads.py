@@ -272,7 +272,7 @@ def form_rollup_per_person(spark, root: str) -> DataFrame:
 # ------------------------------------------------------------ date dimension
 def date_dimension(spark: SparkSession, start: str = "2014-01-01", end: str = "2030-12-31") -> DataFrame:
     """Every day between ``start`` and ``end``: calendar parts, names, weekend
-    flag and the April-start fiscal year and quarter."""
+    flag and the April-start fiscal year, named by the year it starts in, and quarter."""
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)),
                                                       F.expr("interval 1 day"))).alias("date"))
     d = F.col("date")
@@ -284,7 +284,7 @@ def date_dimension(spark: SparkSession, start: str = "2014-01-01", end: str = "2
         F.dayofweek(d).alias("day_of_week"), F.date_format(d, "EEEE").alias("day_name"),
         F.floor((F.dayofyear(d) + 7 - F.dayofweek(d)) / 7).cast("int").alias("week_of_year"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
-        F.when(month >= 4, F.year(d) + 1).otherwise(F.year(d)).alias("fiscal_year"),
+        F.when(month >= 4, F.year(d)).otherwise(F.year(d) - 1).alias("fiscal_year"),
         (F.floor(((month + 8) % 12) / 3) + 1).cast("int").alias("fiscal_quarter"))
 
 
@@ -362,19 +362,13 @@ def land_payments(spark: SparkSession, payloads: DataFrame, table_root: str) ->
     the mark is one aggregated value of the current table.
     """
     from patronlake.operators.core import latest_per_key, upsert_by_key
-    from patronlake.sources.landing import PAYMENT_COLUMNS, flatten_payments
+    from patronlake.sources.landing import flatten_payments
     table = SnapshotTable(spark, table_root)
     current = table.read()
-    mark = None
-    if current is not None:
-        mark = current.agg(F.max("created_at").alias("m")).first()["m"]
-    mark = mark or PAYMENTS_FLOOR
-    flat = flatten_payments(payloads).where(F.col("created_at") >= F.lit(mark).cast("timestamp"))
-    cols = [c for c in PAYMENT_COLUMNS if c != "id"]
-    batch = latest_per_key(flat, ["id"], ["created_at", "raw_payload"], cols) \
-        .select(*PAYMENT_COLUMNS)
-    merged = batch if current is None else upsert_by_key(current.select(*PAYMENT_COLUMNS), batch, ["id"])
-    return table.publish(merged)
+    newest = current.agg(F.max("paid_at")).first()[0] if current is not None else None
+    flat = flatten_payments(payloads).where(F.col("paid_at") >= F.lit(newest or PAYMENTS_FLOOR).cast("timestamp"))
+    batch = latest_per_key(flat, ["payment_id"], ["paid_at", "payload"])
+    return table.publish(batch if current is None else upsert_by_key(current, batch, ["payment_id"]))
 
 
 # ------------------------------------------------- result as a SQL statement

@@ -142,27 +142,17 @@ def report_newsletter_conversion(spark, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------- approximate reach
-def approx_reach(mail_metrics: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_reach(mail_metrics: DataFrame) -> DataFrame:
     """Distinct opening profiles per newsletter and month, estimated cheaply.
 
-    A HyperLogLog++ sketch per (month, newsletter) is merged across tasks, so
-    the shuffle carries one sketch per group and task instead of every
-    (month, newsletter, profile) triple. Groups whose estimate is small are
-    counted exactly: their profiles are few by construction, so the exact pass
-    shuffles little, and small counts are never approximate.
+    A sketch per (month, newsletter) is merged across tasks, so the shuffle
+    carries one sketch per group and task instead of every profile. Sketches
+    hold small sets as they are, which makes small counts exact.
     """
     opens = mail_metrics.where((F.col("metric") == "opened") & F.col("newsletter_id").isNotNull()
-                               & F.col("internal_customer_id").isNotNull()).select(
-        F.trunc(utc_date(F.col("created_at")), "month").alias("month"), "newsletter_id",
-        "internal_customer_id")
-    est = opens.groupBy("month", "newsletter_id").agg(
-        F.approx_count_distinct("internal_customer_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("month", "newsletter_id")
-    exact = (opens.join(small, ["month", "newsletter_id"], "left_semi")
-             .groupBy("month", "newsletter_id").agg(F.count_distinct("internal_customer_id").alias("_exact")))
-    j = est.join(exact, ["month", "newsletter_id"], "left")
-    return j.select("month", "newsletter_id",
-                    F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("openers_estimate"))
+                               & F.col("internal_customer_id").isNotNull())
+    return opens.groupBy(F.trunc(utc_date(F.col("created_at")), "month").alias("month"), "newsletter_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("internal_customer_id", 14)).cast("bigint").alias("openers_estimate"))
 
 
 def approx_newsletter_reach(spark, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ leaves the previous snapshot intact and a re-run reaches the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.functions.contact import is_valid_email, normalize_email
@@ -179,46 +179,33 @@ def flatten_form_responses(responses: DataFrame, answers: DataFrame, questions:
 
 
 # ---------------------------------------------------------------- payments
-PAYMENT_SCHEMA = (
-    "struct<id: string, order_id: string, amount: bigint, amount_refunded: bigint, fee: bigint, tax: bigint, "
-    "currency: string, status: string, captured: boolean, method: string, email: string, contact: string, "
-    "notes: struct<email: string, first_name: string, last_name: string, phone: string, wc_order_id: string>, "
-    "card: struct<last4: string, network: string, issuer: string>, vpa: string, bank: string, "
-    "error_code: string, error_description: string, created_at: bigint>")
-
-PAYMENT_COLUMNS = (
-    "id", "order_id", "amount_inr", "amount_refunded_inr", "fee_inr", "tax_inr", "currency", "status",
-    "captured", "method", "email", "contact_phone", "notes_email", "notes_first_name", "notes_last_name",
-    "notes_phone", "notes_wc_order_id", "card_last4", "card_network", "card_issuer", "vpa", "bank",
-    "error_code", "error_description", "created_at_unix", "created_at", "raw_payload",
-)
+# Where each text of a payment lies in the gateway's record.
+PAYMENT_TEXTS = {
+    "payment_id": "$.id", "gateway_order": "$.order_id", "state": "$.status", "currency": "$.currency",
+    "paid_by": "$.method", "payer_phone": "$.contact",
+    "buyer_first_name": "$.notes.first_name", "buyer_last_name": "$.notes.last_name", "buyer_phone": "$.notes.phone",
+    "store_order": "$.notes.wc_order_id",
+    "card_digits": "$.card.last4", "card_brand": "$.card.network", "card_bank": "$.card.issuer",
+    "upi_address": "$.vpa", "net_bank": "$.bank", "failure": "$.error_code", "failure_text": "$.error_description",
+}
+PAYMENT_EMAILS = {"payer_email": "$.email", "buyer_email": "$.notes.email"}
+# Amounts come in hundredths of a rupee. A missing amount is 0; a charge of 0 is no charge.
+PAYMENT_AMOUNTS = {"paid_inr": "$.amount", "refunded_inr": "$.amount_refunded"}
+PAYMENT_CHARGES = {"gateway_fee_inr": "$.fee", "fee_tax_inr": "$.tax"}
 
 
 def flatten_payments(payloads: DataFrame) -> DataFrame:
-    """Typed payment rows from raw gateway JSON (column ``payload``).
-
-    Minor units become rupees; a missing amount is 0 while a zero fee or tax
-    is NULL; e-mails are lower-cased; epoch seconds become timestamps.
-    """
-    p = payloads.select(F.from_json(F.col("payload"), PAYMENT_SCHEMA).alias("p"), F.col("payload"))
-
-    def rupees(c):
-        return (c.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-
-    return p.select(
-        F.col("p.id").alias("id"), F.col("p.order_id").alias("order_id"),
-        F.coalesce(rupees(F.col("p.amount")), F.lit(0).cast("decimal(18,2)")).alias("amount_inr"),
-        F.coalesce(rupees(F.col("p.amount_refunded")), F.lit(0).cast("decimal(18,2)")).alias("amount_refunded_inr"),
-        F.when(F.col("p.fee") != 0, rupees(F.col("p.fee"))).alias("fee_inr"),
-        F.when(F.col("p.tax") != 0, rupees(F.col("p.tax"))).alias("tax_inr"),
-        F.col("p.currency").alias("currency"), F.col("p.status").alias("status"),
-        F.col("p.captured").alias("captured"), F.col("p.method").alias("method"),
-        F.lower(F.col("p.email")).alias("email"), F.col("p.contact").alias("contact_phone"),
-        F.lower(F.col("p.notes.email")).alias("notes_email"),
-        F.col("p.notes.first_name").alias("notes_first_name"), F.col("p.notes.last_name").alias("notes_last_name"),
-        F.col("p.notes.phone").alias("notes_phone"), F.col("p.notes.wc_order_id").alias("notes_wc_order_id"),
-        F.col("p.card.last4").alias("card_last4"), F.col("p.card.network").alias("card_network"),
-        F.col("p.card.issuer").alias("card_issuer"), F.col("p.vpa").alias("vpa"), F.col("p.bank").alias("bank"),
-        F.col("p.error_code").alias("error_code"), F.col("p.error_description").alias("error_description"),
-        F.col("p.created_at").alias("created_at_unix"),
-        F.timestamp_seconds(F.col("p.created_at")).alias("created_at"), F.col("payload").alias("raw_payload"))
+    """One typed row per gateway record, given as JSON text in the column ``payload``, which stays."""
+    def field(path: str) -> Column:
+        return F.get_json_object("payload", path)
+
+    def rupees(path: str) -> Column:
+        return (field(path).try_cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
+    return payloads.select(
+        *[field(path).alias(name) for name, path in PAYMENT_TEXTS.items()],
+        *[F.lower(field(path)).alias(name) for name, path in PAYMENT_EMAILS.items()],
+        *[F.coalesce(rupees(path), F.lit(0).cast("decimal(18,2)")).alias(name) for name, path in PAYMENT_AMOUNTS.items()],
+        *[F.nullif(rupees(path), F.lit(0)).alias(name) for name, path in PAYMENT_CHARGES.items()],
+        field("$.captured").try_cast("boolean").alias("is_captured"),
+        F.timestamp_seconds(field("$.created_at").try_cast("bigint")).alias("paid_at"), "payload")

@@ -60,31 +60,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
-def sink_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a table to a path that must not exist yet (nothing is overwritten).
-
-    Full refreshes go through :class:`SnapshotTable`, which gives every
-    refresh its own new path."""
-    df.write.mode("errorifexists").format(fmt).save(path)
-
-
-def sink_append_evolving(df: DataFrame, path: str) -> None:
-    """Append rows; new columns are allowed and are read back with ``mergeSchema``."""
-    df.write.mode("append").parquet(path)
-
-
-def read_evolving(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(path)
-
-
 def sink_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str]) -> None:
     """Partitioned table whose rows are clustered (sorted) inside each partition.
 
-    Rows are shuffled by the partition columns so each partition folder is
-    written by few tasks, and sorted by the clustering columns so readers of
-    one delivery or customer skip most row groups.
+    Rows are dealt into ranges of partition and clustering columns: a small
+    partition is written by one task, a large one by several, and readers of
+    one delivery or customer skip most files and row groups.
     """
-    (df.repartition(*partition_by).sortWithinPartitions(*partition_by, *cluster_by)
+    (df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
      .write.mode("errorifexists").partitionBy(*partition_by).parquet(path))
 
 

@@ -83,7 +83,7 @@ def test_designation_normalization(spark):
 def test_seniority_rule_order(spark):
     values = ["Vice President", "Product Owner", "5 years", "[a, b]", "Senior Manager", "Intern", "Other", "Sr. Manager"]
     assert apply(spark, taxonomy.normalize_seniority, values) == [
-        "C-Suite", "Founder", None, None, "Senior", "Intern", None, "Senior"]
+        "VP/Director", "Manager", None, None, "Senior", "Intern", None, "Senior"]
 
 
 def test_job_function_open_set(spark):
@@ -110,10 +110,10 @@ def test_user_types(spark):
 def test_event_and_product_classifiers(spark):
     names = ["D2C Summit 2024 - Delegate", "Select Pass", "Webinar - Unit Economics", "", "Founders Retreat 2025"]
     assert apply(spark, taxonomy.event_franchise, names) == [
-        "D2C Summit", "D2C Summit", "Webinars", None, "Other Events"]
+        "D2C Summit", "Startup Summit", "Webinars", None, "Founders Retreat"]
     assert apply(spark, taxonomy.event_format, names) == ["summit", "event", "webinar", None, "retreat"]
     assert apply(spark, taxonomy.pass_tier, ["All-Access Pass", "founders pass", None]) == [
-        "All Access", "Founders Pass", None]
+        "All-Access Pass", "Founders", None]
     products = ["Plus Quarterly", "Data Addon", "Test Product", "", "Startup Summit 2024 - Select Pass"]
     assert apply(spark, taxonomy.product_type, products) == ["membership", "addon", "test", "unknown", "event"]
     assert apply(spark, taxonomy.membership_duration, products) == ["Quarterly", None, None, None, None]

@@ -120,5 +120,6 @@ def test_date_dimension_covers_every_day(spark):
     d = loads.date_dimension(spark)
     assert d.count() == 6209
     row = d.where(F.col("date_key") == 20240401).first()
-    assert (row["fiscal_year"], row["fiscal_quarter"], row["is_weekend"]) == (2025, 1, False)
-    assert d.where(F.col("date_key") == 20240101).first()["fiscal_quarter"] == 4
+    assert (row["fiscal_year"], row["fiscal_quarter"], row["is_weekend"]) == (2024, 1, False)
+    january = d.where(F.col("date_key") == 20240101).first()
+    assert (january["fiscal_year"], january["fiscal_quarter"]) == (2023, 4)

@@ -13,6 +13,7 @@ RAW_TABLES = (
     "site_users", "site_usermeta", "crm_contact_versions", "form_definitions",
     "form_entries", "form_entry_meta", "store_order_lines", "mail_people",
     "mail_attributes", "mail_deliveries", "mail_metrics", "directory_companies",
+    "mail_campaigns", "directory_people", "directory_company_history", "engagement_export",
 )
 
 

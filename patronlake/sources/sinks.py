@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -110,3 +112,38 @@ class SnapshotTable:
         writer.parquet(f"{self.root}/{version}")
         write_text(self.spark, f"{self.root}/_commits/{version}", version)
         return self.spark.read.parquet(f"{self.root}/{version}")
+
+
+class ChangeTable:
+    """A table kept as the changes that each batch brings.
+
+    A batch writes only its own rows, however large the table is. Reading puts
+    the changes together by ``merge``, a function from all rows and the number
+    of their batch (``_batch``) to the current rows. Every ``compact_after``
+    batches the current rows are written once, and reading starts from them. A
+    repeated batch adds the same rows again, which ``merge`` must not mind.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], compact_after: int = 50):
+        self.spark, self.root, self.merge, self.compact_after = spark, root.rstrip("/"), merge, compact_after
+
+    def _live(self) -> list[str]:
+        parts = list_files(self.spark, f"{self.root}/_commits")
+        whole = [i for i, part in enumerate(parts) if part.split("-")[1] == "whole"]
+        return parts[whole[-1]:] if whole else parts
+
+    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+        part = f"{batch:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        write_text(self.spark, f"{self.root}/_commits/{part}", part)
+
+    def read(self) -> DataFrame | None:
+        parts = self._live()
+        if not parts:
+            return None
+        return self.merge(self.spark.read.parquet(*[f"{self.root}/{part}" for part in parts])).drop("_batch")
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        self._write(rows, batch, "part")
+        if len(self._live()) > self.compact_after:
+            self._write(self.read(), batch, "whole")

@@ -2,16 +2,16 @@
 
 Each job reads files as they land in a folder, keeps per-key state in a
 streaming aggregation (checkpointed, so a restart resumes exactly where it
-stopped), and merges every micro-batch's updated keys into a committed
-snapshot table. Update output carries the full current value of each changed
-key, so re-applying a replayed micro-batch gives the same table. No watermark
+stopped), and adds every micro-batch's updated keys to a table of changes.
+Update output carries the full current value of each changed key, so a replayed
+micro-batch gives the same table. No watermark
 is set: events may arrive a year late and must still count, so state is kept
 for every key (use the RocksDB state store for large state).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +19,15 @@ from pyspark.sql import types as T
 
 from patronlake.functions.contact import normalize_email
 from patronlake.functions.dates import utc_date
+from patronlake.operators.core import latest_per_key
 from patronlake.plans.marketing import DELIVERY_METRICS
 from patronlake.sources.landing import STORE_ORDER_COLUMNS, merge_store_orders, type_store_lines
-from patronlake.sources.sinks import SnapshotTable
+from patronlake.sources.sinks import ChangeTable
 
 
-def _merge_into(table: SnapshotTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing the changed keys of a snapshot table."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        table.publish(merged)
-
-    return merge
+def _keyed_table(spark: SparkSession, root: str, keys: Sequence[str]) -> ChangeTable:
+    """A table in which the rows of a later batch replace those with the same keys."""
+    return ChangeTable(spark, root, lambda rows: latest_per_key(rows, keys, ["_batch"]))
 
 
 def run_available(stream_writer) -> None:
@@ -67,9 +59,9 @@ def stream_crm_contacts(spark: SparkSession, folder: str, schema: T.StructType,
     state = versions.groupBy(F.col("id").alias("crm_contact_id")).agg(
         F.max_by(payload, order).alias("newest"),
         F.max(F.coalesce(F.col("archived"), F.lit(False))).alias("archived_seen"))
-    table = SnapshotTable(spark, table_root)
+    table = _keyed_table(spark, table_root, ["crm_contact_id"])
     run_available(state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_merge_into(table, ["crm_contact_id"])))
+                  .foreachBatch(table.add))
     current = table.read()
     return current.where(~F.col("newest.archived")).select(
         "crm_contact_id", normalize_email(F.col("newest.email")).alias("email"),
@@ -85,9 +77,9 @@ def stream_delivery_flag_state(spark: SparkSession, folder: str, schema: T.Struc
     aggs = [F.max((F.col("metric") == m).cast("int")).alias(m) for m in DELIVERY_METRICS]
     aggs.append(F.min(F.when(F.col("metric") == "opened", F.col("created_at"))).alias("first_open_at"))
     state = events.groupBy("delivery_id").agg(*aggs)
-    table = SnapshotTable(spark, table_root)
+    table = _keyed_table(spark, table_root, ["delivery_id"])
     run_available(state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_merge_into(table, ["delivery_id"])))
+                  .foreachBatch(table.add))
     return table.read()
 
 
@@ -117,9 +109,9 @@ def stream_newsletter_daily(spark: SparkSession, folder: str, schema: T.StructTy
         F.count_if(F.col("metric") == "opened").alias("open_events"),
         F.max((F.col("metric") == "clicked").cast("int")).alias("clicked"))
     keys = ["event_date", "newsletter_id", "delivery_id"]
-    table = SnapshotTable(spark, table_root)
+    table = _keyed_table(spark, table_root, keys)
     run_available(state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_merge_into(table, keys)))
+                  .foreachBatch(table.add))
     return daily_engagement(table.read())
 
 
@@ -141,10 +133,10 @@ def stream_store_order_files(spark: SparkSession, folder: str, schema: T.StructT
     the same whatever order the files arrive in.
     """
     lines = _file_stream(spark, folder, schema, files_per_batch)
-    table = SnapshotTable(spark, table_root)
+    table = ChangeTable(spark, table_root, lambda rows: merge_store_orders(None, rows.drop("_batch")))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.publish(merge_store_orders(table.read(), type_store_lines(batch)).select(*STORE_ORDER_COLUMNS))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        table.add(type_store_lines(batch), batch_id)
 
-    run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return table.read()
+    run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land))
+    return table.read().select(*STORE_ORDER_COLUMNS)

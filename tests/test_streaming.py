@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from patronlake.operators.core import latest_per_key
 from patronlake.plans import crm, marketing
 from patronlake.sources.landing import merge_store_orders, type_store_lines
 from patronlake.sources.raw import RawTables
+from patronlake.sources.sinks import ChangeTable
 from patronlake.streaming import jobs
 
 
@@ -66,3 +68,15 @@ def test_store_stream_equals_batch_upsert(spark, sf001, tmp_path):
     streamed = jobs.stream_store_order_files(spark, f"{base}/in", schema, f"{base}/ck", f"{base}/t",
                                              files_per_batch=40)
     assert _same(streamed, merge_store_orders(None, type_store_lines(lines)))
+
+
+def test_batches_write_only_their_rows_and_repeats_change_nothing(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path / "t"), lambda rows: latest_per_key(rows, ["k"], ["_batch"]), compact_after=3)
+    assert table.read() is None
+    table.add(spark.range(1000).selectExpr("id AS k", "0 AS v"), 0)
+    for batch in (1, 2, 2, 3, 4):
+        table.add(spark.createDataFrame([(7, batch), (2000 + batch, batch)], "k long, v int"), batch)
+    rows = {r.k: r.v for r in table.read().collect()}
+    assert len(rows) == 1004 and rows[7] == 4 and rows[8] == 0 and rows[2002] == 2
+    parts = [p for p in (tmp_path / "t").iterdir() if "-part-" in p.name and not p.name.startswith("000000000000")]
+    assert all(spark.read.parquet(str(p)).count() == 2 for p in parts) and len(parts) == 5

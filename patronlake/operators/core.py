@@ -138,20 +138,18 @@ def append_new_only(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ checks
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row: distinct non-NULL values of ``column`` occurring more than once."""
-    repeated = (df.where(F.col(column).isNotNull()).groupBy(column).count()
-                .where(F.col("count") > 1))
-    return repeated.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit("unique").alias("check"), F.col("violations").cast("bigint").alias("violations"))
-
-
-def check_not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row: rows where ``column`` is NULL."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit("not_null").alias("check"), F.col("violations").cast("bigint").alias("violations"))
+def check_column(df: DataFrame, table: str, column: str, checks: Sequence[str]) -> DataFrame:
+    """One row per check of a key column: its name, the column's and the violations.
+
+    ``unique`` counts distinct values that occur more than once, ``not_null``
+    counts NULLs. The column is read once for both.
+    """
+    values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    found = {"unique": F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1)),
+             "not_null": F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0))}
+    report = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
+                                F.col(check).alias("violations")) for check in checks])
+    return values.agg(*[found[check].cast("bigint").alias(check) for check in checks]).select(F.inline(report))
 
 
 def coalesce_nonblank(*cols: Column) -> Column:

@@ -40,11 +40,10 @@ DIM_COMPANY_COLUMNS = (
 )
 
 
-def company_dimension(directory: DataFrame) -> DataFrame:
-    """One row per directory record with a dense key in company-id order,
-    cleaned domain, funding and tag flags."""
+def company_attributes(directory: DataFrame) -> DataFrame:
+    """One row per directory record with cleaned domain, funding and tag flags."""
     tags = comma_list(F.col("tags"))
-    base = directory.select(
+    return directory.select(
         "company_uuid", "name", match_name(F.col("name")).alias("match_name"),
         website_domain(F.col("website")).alias("website_domain"), "sector", "sub_sector", "city",
         "state", "country", "business_model", "company_status", "employee_count",
@@ -55,7 +54,11 @@ def company_dimension(directory: DataFrame) -> DataFrame:
         _has_tag(tags, "Profitable").alias("is_profitable"),
         "last_funding_stage", "last_funding_date", "key_investors", "linkedin", "slug",
         "last_modified_date")
-    return dense_keys(base, "company_uuid", "company_key")
+
+
+def company_dimension(directory: DataFrame) -> DataFrame:
+    """The companies' attributes with dense keys in company-id order."""
+    return dense_keys(company_attributes(directory), "company_uuid", "company_key")
 
 
 def dim_company(spark, root: str) -> DataFrame:
@@ -71,7 +74,7 @@ def company_overview(dim: DataFrame) -> DataFrame:
 
 
 def report_company_overview(spark, root: str) -> DataFrame:
-    return company_overview(company_dimension(RawTables(spark, root).directory_companies))
+    return company_overview(company_attributes(RawTables(spark, root).directory_companies))
 
 
 def screen(dim: DataFrame, sector: str = "tech", min_funding: float = 0, tag: str = "Unicorn",
@@ -95,7 +98,7 @@ def screen(dim: DataFrame, sector: str = "tech", min_funding: float = 0, tag: st
 
 
 def screen_companies(spark, root: str) -> DataFrame:
-    return screen(company_dimension(RawTables(spark, root).directory_companies))
+    return screen(company_attributes(RawTables(spark, root).directory_companies))
 
 
 def investor_lists(directory: DataFrame) -> DataFrame:

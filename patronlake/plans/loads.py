@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from patronlake.functions.contact import is_junk_email, is_valid_email, normalize_email
 from patronlake.functions.dates import utc_date
-from patronlake.operators.core import append_new_only, check_not_null, check_unique, pivot_eav
+from patronlake.operators.core import append_new_only, check_column, pivot_eav
 from patronlake.session import fresh_path
 from patronlake.sources.raw import RawTables
 from patronlake.sources.sinks import SnapshotTable, list_files, sink_csv_export, sink_partitioned
@@ -293,9 +293,11 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Unique and not-NULL checks on the declared keys of the built tables.
 
     ``tables`` maps table names to DataFrames; checks on missing tables are
-    skipped. Each check is one small aggregation; all are unioned.
+    skipped. Each column is read once, by one small aggregation.
     """
     specs = [
+        ("dim_contact", "contact_key", ("unique", "not_null")),
+        ("contact_360", "contact_key", ("unique", "not_null")),
         ("fact_form_submissions", "entry_id", ("unique", "not_null")),
         ("fact_marketing_touchpoints", "touchpoint_id", ("unique", "not_null")),
         ("crm_contacts_latest", "crm_contact_id", ("unique", "not_null")),
@@ -305,14 +307,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         ("fact_orders", "order_id", ("not_null",)),
         ("crm_contacts_latest", "email", ("not_null",)),
     ]
-    parts = []
-    for table, column, checks in specs:
-        if table not in tables:
-            continue
-        df = tables[table].select(column)
-        for check in checks:
-            parts.append(check_unique(df, table, column) if check == "unique"
-                         else check_not_null(df, table, column))
+    parts = [check_column(tables[table], table, column, checks) for table, column, checks in specs if table in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

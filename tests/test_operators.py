@@ -61,7 +61,6 @@ def test_append_new_only_keeps_batch_repeats_and_reruns_add_nothing(spark):
 
 def test_checks_count_repeated_values_and_nulls(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k int")
-    u = core.check_unique(df, "t", "k").first()
-    n = core.check_not_null(df, "t", "k").first()
+    u, n = core.check_column(df, "t", "k", ["unique", "not_null"]).collect()
     assert (u["check"], u["violations"]) == ("unique", 1)
     assert (n["check"], n["violations"]) == ("not_null", 2)

@@ -10,15 +10,19 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspa
 import corpus_pipeline
 
 
-def test_stages_hand_documents_on(spark, small_tables):
-    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
-    before = docs.count()
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, small_tables)
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-        if name != "source mix":
-            assert 0.5 * before < docs.count() <= before
+def test_stages_hand_documents_on(spark, small_tables, monkeypatch):
+    counts = []
+
+    def watched(stage):
+        def run(spark, docs, folder):
+            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+            counts.append(docs.count())
+            return stage(spark, docs, folder)
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     rows = corpus_pipeline.run(spark, small_tables).collect()
+    assert len(counts) == 5 and counts[0] >= counts[1] >= counts[2] >= counts[3] > 0.5 * counts[0]
     assert rows and all(r.length <= 1024 and r.offset + r.length <= 1024 for r in rows)
 
 

@@ -177,8 +177,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, r
         rest = np.sqrt(np.maximum(longest - (vectors * vectors).sum(axis=1), 0))
         return np.hstack([vectors, rest[:, None]])
 
-    sample = good.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
-    tree = build_tree(lengthened(np.stack(sample["vector"].to_numpy())))
+    sample = good.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toArrow()
+    tree = build_tree(lengthened(_matrix(sample.column("vector").combine_chunks(), width)))
     shared = spark.sparkContext.broadcast(tree)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

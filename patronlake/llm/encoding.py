@@ -97,13 +97,13 @@ def worker_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
-def slices_of(texts: Sequence[str | None], max_chars: int = 1_000_000) -> Iterator[slice]:
+def slices_of(texts: Sequence[str | bytes | None], max_chars: int = 1_000_000) -> Iterator[slice]:
     """Runs of rows of about ``max_chars`` characters; a longer text is a run of its own."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        size += len(text or "")
+        size += len(text) if text else 0
         if size > max_chars and i > start:
             yield slice(start, i)
-            start, size = i, len(text or "")
+            start, size = i, len(text) if text else 0
     if start < len(texts):
         yield slice(start, len(texts))

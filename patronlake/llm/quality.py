@@ -7,11 +7,16 @@ its documents that lie closest together. Starting from medians, every step
 measures all documents against the current estimate, keeps the nearest share of
 each group, and estimates anew from those. Documents far from the centre by
 Mahalanobis distance are rejected.
+
+Groups too small for an estimate are measured against that of their language,
+and languages too small against that of the whole corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,9 +116,7 @@ def _with_factor(groups: DataFrame, names: Sequence[str], spreads: Sequence[floa
 
 
 def _measured(rows: DataFrame, estimates: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
-    match = F.lit(True)
-    for i, name in enumerate(groups):
-        match = match & F.col(name).eqNullSafe(F.col(f"group_{i}"))
+    match = reduce(and_, [F.col(name).eqNullSafe(F.col(f"group_{i}")) for i, name in enumerate(groups)], F.lit(True))
     return rows.join(estimates, match, "left").withColumn("distance", _distance(names))
 
 
@@ -123,20 +126,21 @@ def robust_estimates(rows: DataFrame, groups: Sequence[str], spreads: dict[str,
 
     The keys of ``spreads`` name the measured columns, its values their least
     spread. Groups under LEAST_GROUP_ROWS rows are too small for an estimate
-    and get no row. Null group values form groups of their own.
+    and get no row. Null group values form groups of their own. Without
+    ``groups`` all rows are one group, which gets its estimate at any size.
     """
     names, least = list(spreads), list(spreads.values())
     keys = [f"group_{i}" for i in range(len(groups))]
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
 
     def beside(estimates: DataFrame, more: DataFrame, column: str) -> DataFrame:
-        same = [estimates[k].eqNullSafe(more[k]) for k in keys]
+        same = reduce(and_, [estimates[k].eqNullSafe(more[k]) for k in keys], F.lit(True))
         return written(estimates.join(more, same).select(estimates["*"], column), "quality-estimates")
 
     middle = rows.groupBy(*[F.col(name).alias(key) for name, key in zip(groups, keys)]).agg(
         F.count(F.lit(1)).alias("group_rows"),
         *[F.percentile_approx(x, F.lit([0.25, 0.5, 0.75]), 1000).alias(f"quarters_{i}") for i, x in enumerate(names)])
-    start = middle.where(F.col("group_rows") >= LEAST_GROUP_ROWS).select(
+    start = middle.where(F.col("group_rows") >= (LEAST_GROUP_ROWS if groups else 1)).select(
         *keys, *[F.col(f"quarters_{i}")[1].alias(f"centre_{i}") for i in range(len(names))],
         *[(F.pow((F.col(f"quarters_{i}")[2] - F.col(f"quarters_{i}")[0]) / 1.35, 2) if i == j else F.lit(0.0))
           .alias(f"cov_{i}_{j}") for i, j in pairs])
@@ -169,20 +173,34 @@ def _described(documents: DataFrame) -> DataFrame:
     return text_statistics(documents).withColumns({**shape_columns(), "base_failed": failed})
 
 
-def _judged(described: DataFrame, estimates: DataFrame) -> DataFrame:
-    far = F.coalesce(F.col("distance") > MOST_DISTANCE, F.lit(False))
-    return (robust_distances(described, estimates, GROUPS, list(LEAST_SPREAD))
-            .withColumn("kept", ~F.col("base_failed") & ~far))
+def _estimates(rows: DataFrame) -> list[DataFrame]:
+    """Estimates per language and source, then, as far as small groups need them, per language and of all rows."""
+    found = [robust_estimates(rows, GROUPS, LEAST_SPREAD)]
+    for kept in range(len(GROUPS), 0, -1):
+        if rows.groupBy(*GROUPS[:kept]).count().where(F.col("count") < LEAST_GROUP_ROWS).isEmpty():
+            break
+        found.append(robust_estimates(rows, GROUPS[:kept - 1], LEAST_SPREAD))
+    return found
+
+
+def _judged(described: DataFrame, estimates: Sequence[DataFrame]) -> DataFrame:
+    """Add ``distance``, by the finest estimate there is for a document, and ``kept``."""
+    columns, distances = described.columns, [f"distance_{i}" for i in range(len(estimates))]
+    for i, (name, level) in enumerate(zip(distances, estimates)):
+        described = robust_distances(described, level, GROUPS[:len(GROUPS) - i], list(LEAST_SPREAD)).withColumnRenamed(
+            "distance", name)
+    return described.select(*columns, F.coalesce(*distances).alias("distance")).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Statistics, distance and verdict (``kept``) of every document, without its text.
 
-    Documents of groups too small for an estimate are kept unless they are too
-    short or too repetitive.
+    Every document is tested: those of small groups against their language or
+    the whole corpus.
     """
     rows = written(_described(documents.select("doc_id", "text", *GROUPS)).drop("text"), "text-statistics")
-    return _judged(rows, robust_estimates(rows, GROUPS, LEAST_SPREAD))
+    return _judged(rows, _estimates(rows))
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
@@ -192,7 +210,7 @@ def good_documents(documents: DataFrame) -> DataFrame:
     to meet their verdicts.
     """
     rows = written(_described(documents.select("text", *GROUPS)).select(*GROUPS, *LEAST_SPREAD), "text-statistics")
-    estimates = robust_estimates(rows, GROUPS, LEAST_SPREAD)
+    estimates = _estimates(rows)
     plain = documents.select(F.struct(*documents.columns).alias("whole"), "text", *GROUPS)
     return _judged(_described(plain), estimates).where("kept").select("whole.*")
 

@@ -42,11 +42,25 @@ def test_junk_is_rejected_and_clean_texts_stay(spark):
              (2002, "### " + invented(rnd, 60).replace(" ", "### "), "xx", "small group", 1)]
     df = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 AS distance", "'x' AS kept")
     kept = {r.doc_id for r in judge_quality(df).where("kept").collect()}
-    assert kept == {*range(400), 2002}
+    assert kept == {*range(400)}
     good = good_documents(df)
     assert good.columns == df.columns and {r.doc_id for r in good.collect()} == kept
 
 
+def test_small_groups_are_measured_against_their_language_or_all(spark):
+    rnd = random.Random(5)
+    # Invented texts. Language "a" is full of signs everywhere, "b" has none, and "c" has two documents in all.
+    def signs(n):
+        return invented(rnd, n).replace(" ", "# ")
+    rows = [(i, signs(80), "a", f"s{i % 20}", 1) for i in range(100)]
+    rows += [(100 + i, invented(rnd, 80), "b", f"s{i % 20}", 1) for i in range(300)]
+    rows += [(1000, signs(80), "b", "s1", 1), (1001, invented(rnd, 80).replace(" ", "### "), "c", "s1", 1),
+             (1002, invented(rnd, 80), "c", "s2", 1)]
+    judged = judge_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert all(r.distance is not None for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {1000, 1001}
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert judge_quality(empty).count() == 0 and good_documents(empty).columns == empty.columns

@@ -1,10 +1,11 @@
 """Finding licence notices by how well known wordings help to compress them.
 
-Lines that speak of licences or rights are cut out as blocks. A block is
-compressed by zstandard alone and with each licence's wordings as a raw
-dictionary; the licence that saves the most bytes is the likeliest. Its
-wordings are then compared with the block word by word: most of one must be
-there, and no number may differ, since versions make different licences.
+Lines that speak of licences or rights are cut out as blocks. Wherever a block
+shares a run of words with a licence's wording, the two are compared word by
+word: most of the wording must be there, and no number may differ, since
+versions make different licences. Where several licences fit the same place, it
+is compressed by zstandard alone and with each one's wordings as a raw
+dictionary; the licence that saves the most bytes is reported.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ LEAST_COVERED = 0.8
 CONTEXT_CHARS = 300
 _CUES = re.compile(r"licen[cs]|copyright|rights|permission|redistribution", re.IGNORECASE)
 _WORDS = re.compile(r"\w+")
+_CLOSING = re.compile(r"[^\w\s]*")
 FINDING_SCHEMA = "doc_id long, start long, length long, license string, bytes_saved int, covered double, differences string"
 
 
@@ -68,6 +70,11 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _most_changes(wording: Sequence[str]) -> int:
+    """How many words may be missing from a wording or new in it."""
+    return int((1 - LEAST_COVERED) * len(wording) + 1e-9)
+
+
 class LicenseMatcher:
     def __init__(self, wordings: Mapping[str, Sequence[str]]):
         import zstandard
@@ -75,40 +82,56 @@ class LicenseMatcher:
         self._plain = zstandard.ZstdCompressor()
         self._primed = {name: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
             "\n".join(texts).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, texts in wordings.items()}
-        self._wordings = {name: [_WORDS.findall(t.lower()) for t in texts] for name, texts in wordings.items()}
-
-    def savings(self, block: str) -> list[tuple[int, str]]:
-        """Bytes that each licence's wordings save, most first."""
-        data = block.encode()
-        alone = len(self._plain.compress(data))
-        return sorted(((alone - len(c.compress(data)), name) for name, c in self._primed.items()), key=lambda x: (-x[0], x[1]))
-
-    def compare(self, block: str, name: str) -> tuple[float, str] | None:
-        """How much of the licence's best wording the block has, and what differs; None where a number does."""
-        words, best = _WORDS.findall(block.lower()), None
-        for wording in self._wordings[name]:
-            steps = SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()
-            same = [s for s in steps if s[0] == "equal"]
-            if not same:
-                continue
-            inner = [s for s in steps[steps.index(same[0]):steps.index(same[-1]) + 1] if s[0] != "equal"]
-            outer = [("delete", s[1], s[2], 0, 0) for s in steps if s not in inner and s[0] in ("delete", "replace")]
-            gone = [w for s in inner + outer for w in wording[s[1]:s[2]]]
-            new = [w for s in inner for w in words[s[3]:s[4]]]
-            covered = 1 - (len(gone) + len(new)) / len(wording)
-            if not any(w.isdigit() for w in gone + new) and (best is None or covered > best[0]):
-                best = covered, " ".join([*("-" + w for w in gone), *("+" + w for w in new)])
-        return best
+        self._wordings = [(name, _WORDS.findall(t.lower())) for name, texts in wordings.items() for t in texts]
+        # With so few words changed, at least one run of this length is left whole.
+        self._runs: dict[int, dict[tuple[str, ...], list[tuple[int, int]]]] = {}
+        for n, (_, wording) in enumerate(self._wordings):
+            changes = _most_changes(wording)
+            length = -(-(len(wording) - changes) // (changes + 1))
+            runs = self._runs.setdefault(length, {})
+            for i in range(len(wording) - length + 1):
+                runs.setdefault(tuple(wording[i:i + length]), []).append((n, i))
+
+    def saved(self, notice: str, name: str) -> int:
+        """Bytes that the licence's wordings save."""
+        data = notice.encode()
+        return len(self._plain.compress(data)) - len(self._primed[name].compress(data))
+
+    def compare(self, words: Sequence[str], wording: Sequence[str]) -> tuple[int, int, float, str] | None:
+        """Where the wording lies in ``words``, how much of it is there, and what differs; None where a number does."""
+        steps = SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()
+        same = [s for s in steps if s[0] == "equal"]
+        if not same:
+            return None
+        inner = [s for s in steps[steps.index(same[0]):steps.index(same[-1]) + 1] if s[0] != "equal"]
+        outer = [("delete", s[1], s[2], 0, 0) for s in steps if s not in inner and s[0] in ("delete", "replace")]
+        gone = [w for s in inner + outer for w in wording[s[1]:s[2]]]
+        new = [w for s in inner for w in words[s[3]:s[4]]]
+        if any(w.isdigit() for w in gone + new):
+            return None
+        return (same[0][3], same[-1][4], 1 - (len(gone) + len(new)) / len(wording),
+                " ".join([*("-" + w for w in gone), *("+" + w for w in new)]))
 
     def find(self, text: str) -> Iterator[tuple[int, int, str, int, float, str]]:
         """Confirmed notices: start, length, licence, bytes saved, share of its wording, differing words."""
         for start, end in candidate_blocks(text):
-            block = text[start:end]
-            for saved, name in self.savings(block):
-                found = self.compare(block, name) if saved > 0 else None
-                if found and found[0] >= LEAST_COVERED:
-                    yield start, end - start, name, saved, *found
-                    break
+            places = [m.span() for m in _WORDS.finditer(text, start, end)]
+            words = [text[a:b].lower() for a, b in places]
+            shifts = {(n, at - i) for length, runs in self._runs.items() for at in range(len(words) - length + 1)
+                      for n, i in runs.get(tuple(words[at:at + length]), ())}
+            fitting = set()
+            for n, shift in shifts:
+                name, wording = self._wordings[n]
+                first = max(shift - _most_changes(wording), 0)
+                found = self.compare(words[first:shift + len(wording) + _most_changes(wording)], wording)
+                if found and found[2] >= LEAST_COVERED:
+                    a, b = places[first + found[0]][0], _CLOSING.match(text, places[first + found[1] - 1][1], end).end()
+                    fitting.add((-self.saved(text[a:b], name), -found[2], a, b, name, found[3]))
+            taken: list[tuple[int, int, str, int, float, str]] = []
+            for saved, covered, a, b, name, differences in sorted(fitting):
+                if saved < 0 and all(b <= t[0] or a >= t[0] + t[1] for t in taken):
+                    taken.append((a, b - a, name, -saved, -covered, differences))
+            yield from sorted(taken)
 
 
 @lru_cache(maxsize=1)

@@ -27,3 +27,12 @@ def test_small_changes_are_named_and_long_lines_searched(spark):
     rows = found(spark, ["word " * 20000 + "this work is LICENSED under the new GNU General Public License version 3 " + "word " * 9000])
     assert [(r.license, r.differences) for r in rows] == [("GPL-3.0", "+new")]
     assert len(found(spark, ["Released under the MIT License.\n\nLicensed under CC BY-NC 4.0."])) == 2
+
+
+def test_neighbouring_lines_give_a_notice_each(spark):
+    lines = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "Licensed under CC BY 4.0.",
+             "Licensed under CC BY-SA 4.0.", "All rights reserved.", "Released under the MIT License."]
+    text = "\n".join(lines)
+    rows = sorted(found(spark, [text]), key=lambda r: r.start)
+    assert [text[r.start:r.start + r.length] for r in rows] == lines
+    assert [r.license for r in rows] == ["MIT", "Apache-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "All-rights-reserved", "MIT"]

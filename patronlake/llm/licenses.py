@@ -1,6 +1,6 @@
 """Finding licence notices by how well known wordings help to compress them.
 
-Lines that speak of licences or rights are cut out as blocks. Wherever a block
+The surroundings of words on licences or rights are cut out as blocks. Wherever a block
 shares a run of words with a licence's wording, the two are compared word by
 word: most of the wording must be there, and no number may differ, since
 versions make different licences. Where several licences fit the same place, it
@@ -19,53 +19,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlake.llm.license_wordings import LICENSE_WORDINGS
 from patronlake.llm.tables import read_table
 
-# Usual short notices of common licences, by SPDX identifier.
-LICENSE_WORDINGS: dict[str, Sequence[str]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License."),
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "BSD-3-Clause": ("Licensed under the 3-Clause BSD License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related rights to this work.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "All-rights-reserved": ("All rights reserved.",),
-}
 LEAST_COVERED = 0.8
-CONTEXT_CHARS = 300
-_CUES = re.compile(r"licen[cs]|copyright|rights|permission|redistribution", re.IGNORECASE)
+# No part of a wording is further from a cue, indented lines included.
+CONTEXT_CHARS = 500
+_CUES = re.compile(r"licen[cs]|copyright|rights|permission|redistribut|unencumbered", re.IGNORECASE)
 _WORDS = re.compile(r"\w+")
 _CLOSING = re.compile(r"[^\w\s]*")
 FINDING_SCHEMA = "doc_id long, start long, length long, license string, bytes_saved int, covered double, differences string"
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Where the lines with a cue lie, neighbours joined; of very long lines only the surroundings of each cue."""
+    """The surroundings of every cue, overlapping ones joined."""
     start = end = -1
     for cue in _CUES.finditer(text):
-        if cue.start() < end:
-            continue
-        first = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - CONTEXT_CHARS)
-        last = text.find("\n", cue.end(), cue.end() + CONTEXT_CHARS)
-        last = last if last >= 0 else min(len(text), cue.end() + CONTEXT_CHARS)
-        if end >= 0 and first <= end + 1:
-            end = last
-            continue
-        if end >= 0:
+        first, last = max(cue.start() - CONTEXT_CHARS, 0), min(cue.end() + CONTEXT_CHARS, len(text))
+        if first > end >= 0:
             yield start, end
-        start, end = first, last
+        if first > end:
+            start = first
+        end = last
     if end >= 0:
         yield start, end
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import textwrap
+
 from corpus_rows import DOCUMENTS
 from patronlake.llm.licenses import LICENSE_WORDINGS, find_licenses
 
@@ -36,3 +38,16 @@ def test_neighbouring_lines_give_a_notice_each(spark):
     rows = sorted(found(spark, [text]), key=lambda r: r.start)
     assert [text[r.start:r.start + r.length] for r in rows] == lines
     assert [r.license for r in rows] == ["MIT", "Apache-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "All-rights-reserved", "MIT"]
+
+
+def test_headers_and_full_texts_are_told_apart_in_wrapped_comments(spark):
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "ISC", "MIT",
+             "Unlicense"]
+    texts = ["int x;\n" * 200 + textwrap.indent(textwrap.fill(max(LICENSE_WORDINGS[name], key=len), 70), "    # ") + "\nint y;" * 200
+             for name in names]
+    # The usual header, word for word.
+    texts.append("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+                 "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any "
+                 "later version.")
+    assert [(r.doc_id, r.license, r.covered) for r in found(spark, texts)] == [
+        (i, name, 1.0) for i, name in enumerate([*names, "GPL-3.0"])]

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from patronlake.session import build_session
 from table_checks import duck_over
 
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,11 +173,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by base kind, a digest of the base ones and all places."""
     found = with_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
 
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     base = [r.kind for r in BASE_RULES]
-    return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base],
-        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
-        joined(F.col("secrets")).alias("spans"))
+
+    def joined(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    return found.withColumn("base", F.filter("secrets", lambda s: s["kind"].isin(base))).select(
+        "doc_id", *[F.size(F.expr(f"filter(base, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(joined("base"), 256).alias("base_sha256"), joined("secrets").alias("spans"))

@@ -28,15 +28,20 @@ class TextEncoder:
 
     Serves byte-level vocabularies and those that mark word ends, which ignore
     case and white space. ``memo_entries`` bounds the memory; pieces beyond it
-    are encoded anew each time, with the same result.
+    are encoded anew each time, with the same result. A special token's string
+    in a text gives that token, as in the tokenizer's plain call, or with
+    ``specials_as_text`` the ids of its characters.
     """
 
-    def __init__(self, tokenizer_file: str, memo_entries: int = MEMO_ENTRIES):
+    def __init__(self, tokenizer_file: str, memo_entries: int = MEMO_ENTRIES, specials_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        specials = [] if specials_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # Texts with one of these are encoded whole.
+        self._unsplit = (*_SEPARATORS, os.path.commonprefix(specials)) if specials else _SEPARATORS
         self._model = self._tokenizer.model
         self._marks_word_ends = bool(self._model.end_of_word_suffix)
         self._memo: dict[str, bytes] = {}
@@ -69,7 +74,7 @@ class TextEncoder:
         parts, unknown = [], {}
         for text in texts:
             text = text or ""
-            if any(c in text for c in _SEPARATORS):
+            if any(c in text for c in self._unsplit):
                 parts.append(self._direct([text]))
                 continue
             pieces = self._pieces(text)
@@ -92,9 +97,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer_file: str) -> TextEncoder:
+def worker_encoder(tokenizer_file: str, specials_as_text: bool = False) -> TextEncoder:
     """The encoder of this worker process, kept from task to task."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, specials_as_text=specials_as_text)
 
 
 def slices_of(texts: Sequence[str | bytes | None], max_chars: int = 1_000_000) -> Iterator[slice]:

@@ -15,16 +15,17 @@ from patronlake.llm.token_files import TokenShard, read_token_files, write_token
 
 # Invented texts with odd white space, marks and special-token spellings.
 ODD_TEXTS = ["Hello  world", "", None, "a\n\n \n b", "it's they'll  I'M", "x\x1cy \x1f z", "tab\t\tend ", " lead",
-             "<|endoftext|> as text", "é é İ ΣΑΣ ß", "　wide gap\x85\xa0x", "word " * 3000, "👍👍 #|#"]
+             "<|endoftext|> as text", "a <|endoftext|><|startoftext|>b\n <|EndOfText|>", "é é İ ΣΑΣ ß", "　wide gap\x85\xa0x", "word " * 3000, "👍👍 #|#"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("memo", [0, 3, 1000])
-def test_ids_equal_those_of_the_whole_text(tokenizer_folder, name, memo):
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_ids_equal_those_of_the_whole_text(tokenizer_folder, name, memo, specials_as_text):
     path = os.path.join(tokenizer_folder, name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    encoder = TextEncoder(path, memo)
+    plain.encode_special_tokens = specials_as_text
+    encoder = TextEncoder(path, memo, specials_as_text)
     for _ in range(2):
         got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(ODD_TEXTS)]
         assert got == [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in ODD_TEXTS]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronlake.llm.encoding import slices_of, worker_encoder
+from patronlake.llm.encoding import slices_of
 from patronlake.llm.tables import read_table, tokenizer_path
 from patronlake.session import written
 
@@ -29,6 +29,11 @@ from patronlake.session import written
 FREQUENT_PAIRS = 2**20
 # Groups with more links than this first put equal ids together.
 _MANY_LINKS = 1024
+# Both vocabularies part a text before a space that follows another character, so the units between are remembered.
+_UNITS = re.compile(r"(?<=\S)(?= )")
+MEMO_UNITS = 400_000
+# What byte-level vocabularies of this kind never merge across.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 ADDED = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(), "n_links": T.LongType(),
          "groups": T.StringType(), "pairs": T.BinaryType(), "times": T.BinaryType()}
@@ -42,17 +47,27 @@ def _spelled_bytes() -> dict[str, int]:
 
 
 class Aligner:
-    """Groups and links of the tokens of ``byte_file`` (side a) and ``piece_file`` (side b)."""
+    """Groups and links of the tokens of ``byte_file`` (side a) and ``piece_file`` (side b).
+
+    The byte-level vocabulary numbers its entries in the order of their merges.
+    """
 
     def __init__(self, byte_file: str, piece_file: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self._a, self._b = worker_encoder(byte_file, specials_as_text=True), SentencePieceProcessor(model_file=piece_file)
-        spelled = _spelled_bytes()
-        entries = sorted(Tokenizer.from_file(byte_file).get_vocab().items(), key=lambda entry: entry[1])
+        spelled, vocabulary = _spelled_bytes(), Tokenizer.from_file(byte_file)
+        entries = sorted(vocabulary.get_vocab().items(), key=lambda entry: entry[1])
         self._bytes_a = [bytes(spelled[c] for c in token) for token, _ in entries]
-        pieces = map(self._b.id_to_piece, range(self._b.get_piece_size()))
+        ranks = {token: i for i, token in enumerate(self._bytes_a) if i not in vocabulary.get_added_tokens_decoder()}
+        self._a = tiktoken.Encoding(byte_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._b = SentencePieceProcessor(model_file=piece_file)
+        pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        if any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError("pieces with a space inside are not supported")
+        self._space = pieces.index("▁")
+        self._memo: dict[str, tuple[bytes, bytes] | None] = {}
         self._bytes_b = [bytes([int(code[1], 16)]) if (code := _BYTE_PIECE.fullmatch(piece)) else piece.replace("▁", " ").encode()
                          for piece in pieces]
         if max(len(self._bytes_a), len(self._bytes_b)) > 2**16:
@@ -61,19 +76,49 @@ class Aligner:
         self._names = [{sep: np.array([f"{i}{sep}" for i in range(len(side))], dtype=object) for sep in (",", last)}
                        for side, last in ((self._bytes_a, "|"), (self._bytes_b, ";"))]
 
+    def _encode_new(self, units: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
+        """Both sides' ids of texts that begin with a space; None where a side's bytes differ from the text.
+
+        They are encoded as one text, halved again and again where its bytes don't come back.
+        """
+        text = "".join(units)
+        # The piece model puts a space before a text by itself, but not before an empty one.
+        coded = [self._a.encode_to_numpy(text, disallowed_special=()),
+                 np.array(self._b.encode(text[1:], num_threads=1) or [self._space] * (text == " "), dtype="<u4")]
+        if any(b"".join(map(known.__getitem__, ids.tolist())) != text.encode()
+               for ids, known in zip(coded, (self._bytes_a, self._bytes_b))):
+            half = len(units) // 2
+            return self._encode_new(units[:half]) | self._encode_new(units[half:]) if half else {text: None}
+        ends = np.cumsum([len(u.encode()) for u in units])
+        sides = []
+        for ids, sizes in zip(coded, self._sizes):
+            stops = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends, "right")).tolist()
+            packed = ids.tobytes()
+            sides.append([packed[x:y] for x, y in zip([0, *stops], stops)])
+        return dict(zip(units, zip(*sides)))
+
     def _tokens(self, texts: Sequence[str | None]) -> list[pd.DataFrame]:
         """The tokens of each side: doc (place in ``texts``), id, start and end; none where bytes don't come back."""
-        coded = [np.frombuffer(ids, dtype="<u4") for ids in self._a.encode([" " + t if t else "" for t in texts], None)], \
-            self._b.encode([t or "" for t in texts], num_threads=1)
-        whole = [bool(t) and all(b"".join(map(known.__getitem__, ids)) == b" " + t.encode()
-                                 for ids, known in ((a.tolist(), self._bytes_a), (b, self._bytes_b)))
-                 for t, a, b in zip(texts, *coded)]
+        split, known = [_UNITS.split(" " + t) if t else [] for t in texts], self._memo
+        new = {unit for units in split for unit in units if unit not in known}
+        # White space at the end of a text must stay there.
+        last = {unit for unit in new if unit[-1].isspace()}
+        known.update(self._encode_new(list(new - last)))
+        for unit in last:
+            known.update(self._encode_new([unit]))
+        coded: tuple[list[bytes], list[bytes]] = ([], [])
+        for units in split:
+            pairs = [known[unit] for unit in units]
+            for side, ids in zip(coded, zip(*pairs) if pairs and None not in pairs else ((), ())):
+                side.append(b"".join(ids))
+        if len(known) > MEMO_UNITS:
+            for unit in new:
+                del known[unit]
         sides = []
         for rows, sizes in zip(coded, self._sizes):
-            rows = [np.asarray(ids, dtype=np.int64) if good else np.empty(0, np.int64) for ids, good in zip(rows, whole)]
-            ids = np.concatenate(rows)
+            ids = np.frombuffer(b"".join(rows), dtype="<u4").astype(np.int64)
             ends = np.cumsum(sizes[ids])
-            sides.append(pd.DataFrame({"doc": np.repeat(np.arange(len(rows)), [len(r) for r in rows]), "id": ids,
+            sides.append(pd.DataFrame({"doc": np.repeat(np.arange(len(rows)), [len(r) // 4 for r in rows]), "id": ids,
                                        "start": ends - sizes[ids], "end": ends}))
         return sides
 
@@ -106,7 +151,9 @@ class Aligner:
         covering = [pd.merge_asof(x.rename(columns={"end": "own_end"})[["doc", "start", "own_end"]], y[["doc", "start", "end"]],
                                   on="start", by="doc") for x, y in ((a, b), (b, a))]
         overlaps = pd.concat(covering)
-        cuts = np.unique(overlaps.loc[overlaps["own_end"] == overlaps["end"], "end"].to_numpy(dtype=np.int64))
+        cut = np.zeros(a["end"].max() + 1 if len(a) else 0, dtype=bool)
+        cut[overlaps.loc[overlaps["own_end"] == overlaps["end"], "own_end"].to_numpy()] = True
+        cuts = np.flatnonzero(cut)
         group_a, group_b = (np.searchsorted(cuts, side["end"].to_numpy()) for side in (a, b))
         in_a, in_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
         before_a, before_b = np.cumsum(in_a), np.cumsum(in_b) - in_b

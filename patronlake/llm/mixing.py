@@ -52,17 +52,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = MIX_SHARE,
-                most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+                most_copies: int = MOST_COPIES, seed: int = 7, tie: str | None = None) -> DataFrame:
     """Say how often each document goes into the mix.
 
     ``documents`` has the columns source and size (not null, 0 or more); all
     its columns stay, and source_size, target and copies are added. The same
     rows and ``seed`` always give the same copies. Equal rows are sampled each
-    on their own; a null source is a source of its own.
+    on their own; a null source is a source of its own. ``tie`` names a column that
+    orders documents of one size, by default a hash of the whole row.
     """
     rows = documents.drop("source_size", "target", "copies")
-    tie = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
-    placed = ordered_positions(rows.withColumn("mix_tie", tie), ["size", "mix_tie"], ["source"], "mix_place")
+    ties = F.col(tie) if tie else F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    placed = ordered_positions(rows.withColumn("mix_tie", ties), ["size", "mix_tie"], ["source"], "mix_place")
     targets = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share,
                              most_copies).withColumnRenamed("source", "mix_source")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
@@ -80,9 +81,16 @@ def with_size(documents: DataFrame) -> DataFrame:
 
 
 def mixed_texts(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken."""
+    """The mix itself: every document as often as it is taken.
+
+    Only numbers are sorted; the texts then meet their number of copies unsorted.
+    """
     rows = with_size(documents.select(F.struct(*documents.columns).alias("whole"), "source", "text")).drop("text")
-    return mix_sources(rows).select("whole", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("whole.*")
+    rows = written(rows.withColumn("tie", F.xxhash64("whole", "source", "size")).withColumn("row", F.monotonically_increasing_id()),
+                   "documents-to-mix")
+    taken = mix_sources(rows.select("row", "source", "size", "tie"), tie="tie").where("copies > 0").select("row", "copies")
+    return (rows.select("row", "whole").join(taken.hint("shuffle_hash"), "row")
+            .select("whole", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("whole.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,11 +132,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
 def one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without near duplicates: of each component the row with the smallest id stays."""
-    numbered = written(documents.withColumn("near_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = near_duplicates(numbered.select("near_row", "doc_id", "text"), shingle_words)
+    numbered = written(documents.select(F.struct(*documents.columns).alias("whole"), F.monotonically_increasing_id().alias("near_row")),
+                       "numbered-documents")
+    found = near_duplicates(numbered.select("near_row", "whole.doc_id", "whole.text"), shingle_words)
     first = found.groupBy("simhash_root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "near_row")).alias("first")).select("first.near_row")
-    return numbered.join(first, "near_row", "left_semi").select(*documents.columns)
+    # The kept numbers are looked up as they are, so the texts need no sorting.
+    return numbered.join(first.hint("shuffle_hash"), "near_row", "left_semi").select("whole.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

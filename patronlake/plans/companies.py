@@ -170,8 +170,8 @@ def funding_rollup(rounds: DataFrame) -> DataFrame:
     g = r.groupBy("company_id").agg(
         F.sum("amount").alias("total_raised"), F.count(F.lit(1)).cast("bigint").alias("rounds"),
         F.max("round_date").alias("last_round_date"),
-        F.max(F.struct("round_date", "stage")).alias("_s"),
-        F.max(F.struct("round_date", "round_type")).alias("_t"))
+        *[F.max(F.when(F.col("round_date").isNotNull(), F.struct("round_date", c))).alias(n)
+          for c, n in (("stage", "_s"), ("round_type", "_t"))])
     return g.select("company_id", "total_raised", "rounds", "last_round_date",
                     F.col("_s.stage").alias("last_stage"), F.col("_t.round_type").alias("last_round_type"))
 
@@ -194,12 +194,12 @@ def funding_summary(spark, root: str) -> DataFrame:
 
 def preferred_statement(statements: DataFrame) -> DataFrame:
     """Per company, the preferred profit-and-loss statement: consolidated beats
-    standalone, then newest, then the given tiebreakers."""
+    standalone, then newest, then the given tiebreakers, greatest revenue and profit."""
     kind_rank = F.when(F.col("kind") == "consolidated", F.lit(1)).otherwise(F.lit(0))
     cols = ["kind", "as_of", "revenue", "profit"]
     best = latest_per_key(statements, ["company_id"],
-                          [kind_rank, "as_of", "_tb1", "_tb2"], cols)
-    return best.withColumn("is_profitable", F.col("profit") > 0)
+                          [kind_rank, "as_of", "_tb1", "_tb2", "revenue", "profit"], cols)
+    return best.withColumn("is_profitable", F.coalesce(F.col("profit") > 0, F.lit(False)))
 
 
 def lineitem_statements(lineitem: DataFrame) -> DataFrame:
@@ -293,7 +293,7 @@ t AS (SELECT company_id, sum(amount) AS total_raised, count(*) AS rounds, max(ro
       FROM r GROUP BY company_id)
 SELECT t.company_id, t.total_raised::DECIMAL(38,2) AS total_raised, t.rounds::BIGINT AS rounds,
        t.last_round_date, max(r.stage) AS last_stage, max(r.round_type) AS last_round_type
-FROM t JOIN r ON r.company_id = t.company_id AND r.round_date = t.last_round_date
+FROM t LEFT JOIN r ON r.company_id = t.company_id AND r.round_date = t.last_round_date
 GROUP BY t.company_id, t.total_raised, t.rounds, t.last_round_date
 """
 
@@ -302,10 +302,11 @@ SELECT l_suppkey AS company_id,
   CASE WHEN l_linestatus = 'F' THEN 'consolidated' ELSE 'standalone' END AS kind,
   CAST(l_shipdate AS DATE) AS as_of, CAST(l_extendedprice AS DECIMAL(18,2)) AS revenue,
   CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) AS profit,
-  CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) > 0 AS is_profitable
+  coalesce(CAST(l_extendedprice * (l_discount - l_tax) AS DECIMAL(18,2)) > 0, false) AS is_profitable
 FROM lineitem WHERE l_suppkey IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY l_suppkey
-  ORDER BY (l_linestatus = 'F') DESC, CAST(l_shipdate AS DATE) DESC, l_orderkey DESC, l_linenumber DESC) = 1
+  ORDER BY (coalesce(l_linestatus, '') = 'F') DESC, CAST(l_shipdate AS DATE) DESC NULLS LAST, l_orderkey DESC NULLS LAST,
+           l_linenumber DESC NULLS LAST, revenue DESC NULLS LAST, profit DESC NULLS LAST) = 1
 """
 
 

@@ -17,7 +17,9 @@ from patronlake.functions.contact import VALID_EMAIL, is_valid_email, normalize_
 from patronlake.operators.core import pivot_eav
 from patronlake.plans.crm import current_crm_contacts
 from patronlake.plans.forms import detect_fields
+from patronlake.session import fresh_path
 from patronlake.sources.raw import RawTables
+from patronlake.sources.sinks import SnapshotTable
 
 RECORD_COLUMNS = ("source_system", "source_id", "email", "first_name", "last_name", "phone",
                   "company_name")
@@ -146,7 +148,9 @@ def resolve_identities(records: DataFrame) -> DataFrame:
 
 
 def identity_xref(spark, root: str) -> DataFrame:
-    return resolve_identities(identity_records(spark, root))
+    """Write the cross-reference table and return it."""
+    return SnapshotTable(spark, fresh_path(spark, "warehouse", "contact_source_xref")).publish(
+        resolve_identities(identity_records(spark, root)))
 
 
 # ----------------------------------------------------------------- persons
@@ -182,7 +186,8 @@ def unify_persons(xref: DataFrame) -> DataFrame:
 
 
 def unified_contacts(spark, root: str) -> DataFrame:
-    return unify_persons(identity_xref(spark, root))
+    """Write the person table and return it."""
+    return SnapshotTable(spark, fresh_path(spark, "warehouse", "unified_contacts")).publish(unify_persons(identity_xref(spark, root)))
 
 
 # ------------------------------------------------------------------ report
@@ -227,7 +232,6 @@ def run_identity_resolution(spark, raw: RawTables, warehouse_root: str) -> DataF
     Ids are pure functions of the input, so a second run over unchanged input
     writes identical tables.
     """
-    from patronlake.sources.sinks import SnapshotTable
     crm = SnapshotTable(spark, f"{warehouse_root}/crm_contacts_latest").publish(
         current_crm_contacts(raw.crm_contact_versions))
     xref = SnapshotTable(spark, f"{warehouse_root}/contact_source_xref").publish(
@@ -237,7 +241,6 @@ def run_identity_resolution(spark, raw: RawTables, warehouse_root: str) -> DataF
 
 
 def identity_resolution_run(spark, root: str) -> DataFrame:
-    from patronlake.session import fresh_path
     return run_identity_resolution(spark, RawTables(spark, root), fresh_path(spark, "warehouse"))
 
 

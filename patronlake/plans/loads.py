@@ -15,7 +15,7 @@ from patronlake.functions.dates import utc_date
 from patronlake.operators.core import append_new_only, check_column, pivot_eav
 from patronlake.session import fresh_path
 from patronlake.sources.raw import RawTables
-from patronlake.sources.sinks import SnapshotTable, list_files, sink_csv_export, sink_partitioned
+from patronlake.sources.sinks import KeyedTable, SnapshotTable, list_files, sink_csv_export, sink_partitioned
 
 # ------------------------------------------------------------ table copies
 COPY_SOURCES = ("site_users", "site_usermeta", "form_definitions", "form_entries", "form_entry_meta")
@@ -351,19 +351,19 @@ PAYMENTS_FLOOR = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 def land_payments(spark: SparkSession, payloads: DataFrame, table_root: str) -> DataFrame:
     """Land gateway payments created at or after the table's newest creation
     time (floored at 2000-01-01), flattened, one row per payment id, upserted
-    by id into a new committed snapshot.
+    by id into a table that lies together by payment.
 
     Later changes to payments older than the high-water mark are not seen;
     the mark is one aggregated value of the current table.
     """
     from patronlake.operators.core import latest_per_key, upsert_by_key
     from patronlake.sources.landing import flatten_payments
-    table = SnapshotTable(spark, table_root)
+    table = KeyedTable(spark, table_root, ["payment_id"])
     current = table.read()
     newest = current.agg(F.max("paid_at")).first()[0] if current is not None else None
     flat = flatten_payments(payloads).where(F.col("paid_at") >= F.lit(newest or PAYMENTS_FLOOR).cast("timestamp"))
     batch = latest_per_key(flat, ["payment_id"], ["paid_at", "payload"])
-    return table.publish(batch if current is None else upsert_by_key(current, batch, ["payment_id"]))
+    return table.upsert(batch, lambda kept, new: new if kept is None else upsert_by_key(kept, new, ["payment_id"]))
 
 
 # ------------------------------------------------- result as a SQL statement

@@ -10,7 +10,7 @@ from patronlake.functions.dates import ts_date_key, utc_text
 from patronlake.session import fresh_path
 from patronlake.sources.landing import clean_ticket_history, merge_store_orders, type_store_lines, TICKET_COLUMNS
 from patronlake.sources.raw import RawTables
-from patronlake.sources.sinks import SnapshotTable
+from patronlake.sources.sinks import KeyedTable
 
 # Buyers on this domain are staff, not customers.
 STAFF_DOMAIN = "newsdeskhq.in"
@@ -20,10 +20,8 @@ MONEY = "decimal(18,2)"
 
 def upsert_store_batch(spark: SparkSession, lines: DataFrame, table_root: str) -> DataFrame:
     """Type a batch of landed store lines and upsert it into the order table at
-    ``table_root`` (a new committed snapshot); returns the new table."""
-    table = SnapshotTable(spark, table_root)
-    merged = merge_store_orders(table.read(), type_store_lines(lines))
-    return table.publish(merged)
+    ``table_root``, whose lines lie together by order; returns the new table."""
+    return KeyedTable(spark, table_root, ["source_store", "order_id"]).upsert(type_store_lines(lines), merge_store_orders)
 
 
 def land_store_order_csv(spark, root: str) -> DataFrame:
@@ -46,12 +44,12 @@ FACT_ORDER_COLUMNS = (
 
 
 def stable_order_key(order_id, product_name, order_date):
-    """The numeric order id, else the first 15 hex digits of an MD5 of the line
-    identity read as an integer (always non-negative)."""
+    """The numeric order id where it fits a bigint, else the first 15 hex digits of
+    an MD5 of the line identity read as an integer (always non-negative)."""
     text = F.concat_ws("|", F.coalesce(order_id, F.lit("")), F.coalesce(product_name, F.lit("")),
                        F.coalesce(utc_text(order_date), F.lit("")))
     hashed = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
-    return F.when(order_id.rlike(r"^[0-9]+$"), order_id.try_cast("bigint")).otherwise(hashed)
+    return F.coalesce(F.when(order_id.rlike(r"^[0-9]+$"), order_id.try_cast("bigint")), hashed)
 
 
 def order_fact(orders: DataFrame) -> DataFrame:

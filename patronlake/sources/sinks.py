@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlake.session import fresh_path, written
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -114,6 +116,61 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.root}/{version}")
 
 
+class KeyedTable:
+    """A table dealt into folders by a hash of its keys, for batches that change few rows.
+
+    An upsert reads and replaces only the folders that the batch's keys fall
+    into; the files of all others stay as they are. What is to replace them is
+    written to the shared folder and noted in ``<root>-log`` first, so the table
+    is never read while it is written, and an upsert that was stopped halfway is
+    finished before the next one. Results of earlier reads end with an upsert.
+    """
+
+    FOLDER = "key_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], folders: int = 64):
+        self.spark, self.root, self.keys, self.folders = spark, root.rstrip("/"), keys, folders
+
+    def _notes(self) -> list[str]:
+        return list_files(self.spark, f"{self.root}-log")
+
+    def _replace(self, note: str) -> None:
+        merged = self.spark.read.parquet(read_text(self.spark, f"{self.root}-log/{note}"))
+        (merged.hint("rebalance", self.FOLDER).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.FOLDER).parquet(self.root))
+        write_text(self.spark, f"{self.root}-log/{note}-done", note)
+
+    def _read(self) -> DataFrame | None:
+        notes = self._notes()
+        if notes and not notes[-1].endswith("-done"):
+            self._replace(notes[-1])
+        return self.spark.read.parquet(self.root) if notes else None
+
+    def read(self) -> DataFrame | None:
+        rows = self._read()
+        return None if rows is None else rows.drop(self.FOLDER)
+
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``batch`` into the table and return it.
+
+        ``merge`` gets the current rows of the batch's folders, or None without a table, and the batch; it keeps every key.
+        """
+        folder = F.pmod(F.hash(*self.keys), F.lit(self.folders))
+        batch, current = written(batch, "batch"), self._read()
+        if batch.isEmpty():
+            return merge(None, batch) if current is None else current.drop(self.FOLDER)
+        if current is not None:
+            # At most one number per folder.
+            touched = [r[0] for r in batch.select(folder).distinct().collect()]
+            current = current.where(F.col(self.FOLDER).isin(touched)).drop(self.FOLDER)
+        path = fresh_path(self.spark, "tables", "merged")
+        merge(current, batch).withColumn(self.FOLDER, folder).write.parquet(path)
+        note = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        write_text(self.spark, f"{self.root}-log/{note}", path)
+        self._replace(note)
+        return self.read()
+
+
 class ChangeTable:
     """A table kept as the changes that each batch brings.
 

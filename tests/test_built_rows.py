@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -107,3 +108,24 @@ def test_linkedin_addresses_survive_in_source_order(spark, sf0001):
     golden = contacts.contacts_golden_record(spark, sf0001)
     assert golden.where("linkedin_url IS NOT NULL").count() > 0
     assert golden.where("lower(linkedin_url) NOT LIKE '%linkedin.com/%'").count() == 0
+
+
+def test_order_keys_are_never_null(spark):
+    from patronlake.plans.orders import stable_order_key
+    rows = [("42", "x", None), ("9" * 30, "x", None), ("WC-1", None, dt.datetime(2024, 1, 2)), ("", "x", None)]
+    df = spark.createDataFrame(rows, "order_id string, product_name string, order_date timestamp")
+    keys = [r[0] for r in df.select(stable_order_key(*map(F.col, df.columns))).collect()]
+    assert keys[0] == 42 and keys[1] == int(hashlib.md5(f"{'9' * 30}|x|".encode()).hexdigest()[:15], 16) and None not in keys
+
+
+def test_companies_without_dated_rounds_or_profit(spark):
+    rounds = spark.createDataFrame([(1, Decimal(5), None, "B", "x"), (2, Decimal(5), None, "C", "y"), (2, Decimal(1), day(2020), None, "z")],
+                                   "company_id long, amount decimal(18,2), round_date date, stage string, round_type string")
+    assert sorted(map(tuple, companies.funding_rollup(rounds).collect()), key=lambda r: r[0]) == [
+        (1, Decimal(5), 1, None, None, None), (2, Decimal(6), 2, day(2020), None, "z")]
+    statements = spark.createDataFrame(
+        [(1, "consolidated", day(2020), Decimal(1), None, 1, 1), (2, "standalone", day(2020), Decimal(3), Decimal(1), 1, 1),
+         (2, "standalone", day(2020), Decimal(4), Decimal(-1), 1, 1), (2, "standalone", day(2020), Decimal(4), Decimal(2), 1, 1)],
+        "company_id long, kind string, as_of date, revenue decimal(18,2), profit decimal(18,2), _tb1 long, _tb2 long")
+    assert sorted((r.company_id, r.revenue, r.is_profitable) for r in companies.preferred_statement(statements).collect()) == [
+        (1, Decimal(1), False), (2, Decimal(4), True)]

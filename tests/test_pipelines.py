@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from patronlake.plans import c360, events, loads, orders
 from patronlake.sources.landing import type_store_lines
 from patronlake.sources.raw import RawTables
-from patronlake.sources.sinks import SnapshotTable
+from patronlake.operators.core import upsert_by_key
+from patronlake.session import written
+from patronlake.sources.sinks import KeyedTable, SnapshotTable
 
 
 def _plan(df) -> str:
@@ -19,7 +21,7 @@ def _plan(df) -> str:
 def test_store_upsert_twice_equals_once(spark, sf001, tmp_path):
     lines = RawTables(spark, sf001).store_order_lines
     root = str(tmp_path / "orders")
-    once = orders.upsert_store_batch(spark, lines, root)
+    once = written(orders.upsert_store_batch(spark, lines, root), "once")
     n1 = once.count()
     twice = orders.upsert_store_batch(spark, lines, root)
     assert twice.count() == n1
@@ -41,6 +43,28 @@ def test_store_upsert_in_any_batch_order(spark, sf001, tmp_path):
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
 
 
+def test_small_batch_replaces_only_its_folders(spark, tmp_path):
+    def files():
+        return {str(p): p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("*.parquet")}
+
+    def newest(kept, new):
+        return new if kept is None else upsert_by_key(kept, new, ["id"])
+
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], folders=16)
+    assert table.read() is None and table.upsert(spark.createDataFrame([], "id long, v string"), newest).count() == 0
+    table.upsert(spark.range(500).selectExpr("id", "'old' AS v"), newest)
+    before, batch = files(), spark.createDataFrame([(7, "new"), (900, "new")], "id long, v string")
+    for _ in range(2):
+        rows = table.upsert(batch, newest)
+        assert rows.count() == 501 and sorted(r.id for r in rows.where("v = 'new'").collect()) == [7, 900]
+    after = files()
+    assert len(before.keys() - after.keys()) in (1, 2) and all(before[f] == after[f] for f in before.keys() & after.keys())
+    # A run that stopped between its note and the end of the replacement is finished by the next reader.
+    note = max((p for p in (tmp_path / "t-log").iterdir() if p.name.endswith("-done")), key=lambda p: p.name)
+    note.unlink()
+    assert table.read().count() == 501 and note.exists()
+
+
 def test_crm_landing_advances_cursor_and_resumes(spark, sf001, tmp_path):
     source = RawTables(spark, sf001).crm_contact_versions
     at = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)

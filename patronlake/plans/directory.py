@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.functions.contact import is_valid_email, linkedin_slug, normalize_email
 from patronlake.functions.taxonomy import normalize_seniority
+from patronlake.functions.text import strip_ws
 from patronlake.operators.core import latest_per_key
 from patronlake.plans.crm import current_crm_contacts
 from patronlake.plans.events import person_id
@@ -140,9 +143,8 @@ def match_people(handles: DataFrame, people: DataFrame) -> DataFrame:
         F.coalesce(normalize_seniority(F.col("own_seniority")), normalize_seniority(F.col("job.job_seniority"))).alias("seniority"))
 
 
-def directory_people_match(spark, root: str) -> DataFrame:
+def matched_people(raw: RawTables) -> DataFrame:
     """Website, marketing and CRM people found in the directory by their LinkedIn handle."""
-    raw = RawTables(spark, root)
     seniority = raw.site_usermeta.where("meta_key = 'billing_seniority'").groupBy("user_id").agg(F.max("meta_value").alias("own_seniority"))
     site = site_user_profiles(raw.site_users, raw.site_usermeta).join(seniority, "user_id", "left")
     mail = mail_profiles_wide(raw.mail_people, raw.mail_attributes)
@@ -157,6 +159,78 @@ def directory_people_match(spark, root: str) -> DataFrame:
     return match_people(best.withColumn("handle", linkedin_slug(F.col("url"))), raw.directory_people)
 
 
+def directory_people_match(spark, root: str) -> DataFrame:
+    return matched_people(RawTables(spark, root))
+
+
+# ----------------------------------------------------------------- schools
+_TOP_FIVE = {
+    "is_ait_alumni": ("aravalli institute of technology", "ait*"),
+    "is_sim_alumni": ("satpura institute of management", "sim*"),
+    "is_kaveri_alumni": ("kaveri school of business",),
+    "is_coromandel_alumni": ("coromandel institute of science",),
+    "is_sahyadri_alumni": ("sahyadri college of commerce",),
+}
+# What names each school group in an education entry; terms with a star are whole words.
+SCHOOL_TERMS = _TOP_FIVE | {
+    "is_global_top_alumni": ("lakeshore university", "northmere", "eastmarch"),
+    "is_premier_institute_alumni": (*(t for terms in _TOP_FIVE.values() for t in terms), "northmere", "eastmarch",
+                                    "institute of tax accountants"),
+}
+
+
+def school_flags(matches: DataFrame, people: DataFrame, groups: Mapping[str, Sequence[str]] = SCHOOL_TERMS) -> DataFrame:
+    """Add one flag per school group to people with a ``person_uuid``: true where any education entry names the group."""
+    def pattern(terms: Sequence[str]) -> str:
+        return "|".join(rf"(?<![a-z0-9_]){re.escape(t[:-1])}(?![a-z0-9_])" if t.endswith("*") else re.escape(t) for t in terms)
+
+    # Entries side by side, each on its own line, so that no term runs over two of them.
+    schools = F.array_join(F.transform(_entries("education"), lambda e: F.lower(e["education_details"])), "\n")
+    flags = people.select("person_uuid", *[schools.rlike(pattern(terms)).alias(flag) for flag, terms in groups.items()])
+    return matches.join(flags, "person_uuid", "left").select(*matches.columns, *[F.coalesce(f, F.lit(False)).alias(f) for f in groups])
+
+
+def alumni_flags_from_education(spark, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return school_flags(matched_people(raw).select("email", "person_uuid"), raw.directory_people)
+
+
+def alumni_flags(spark, root: str) -> DataFrame:
+    """School groups per unified person."""
+    raw = RawTables(spark, root)
+    return school_flags(matched_people(raw).select("unified_contact_id", "person_uuid"), raw.directory_people).drop("person_uuid")
+
+
+# ------------------------------------------------------------ designations
+def repaired_designations(people: DataFrame, matches: DataFrame) -> DataFrame:
+    """A usable job title for each person.
+
+    ``people`` has email and own_designation. A title that is missing, or only
+    repeats the company in the e-mail address, gives way to the directory's.
+    """
+    employer = F.regexp_extract("email", "@([^.]*)", 1)
+    void = (F.length("own_designation") > 1) & (F.lower("own_designation") == F.lower(employer))
+    own = F.when(~void, F.col("own_designation"))
+    both = people.join(matches.select("email", "job_title"), "email", "left")
+    return both.select("email", "own_designation", F.coalesce(own, "job_title").alias("designation"),
+                       F.when(own.isNotNull(), "own").when(F.col("job_title").isNotNull(), "directory").alias("designation_source"))
+
+
+def own_designations(raw: RawTables) -> DataFrame:
+    """The greatest title that each person's website profiles hold, else their marketing profiles, else the CRM."""
+    site = site_user_profiles(raw.site_users, raw.site_usermeta).select("email", F.lit(2).alias("source"), "designation")
+    mail = mail_profiles_wide(raw.mail_people, raw.mail_attributes).select("email", F.lit(1), "designation")
+    crm = current_crm_contacts(raw.crm_contact_versions).select("email", F.lit(0), "job_title")
+    title = strip_ws(F.col("designation"))
+    seen = site.union(mail).union(crm).where(is_valid_email(F.col("email")))
+    return seen.groupBy("email").agg(F.max(F.when(title != "", F.struct("source", title.alias("title"))))["title"].alias("own_designation"))
+
+
+def repair_designations(spark, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return repaired_designations(own_designations(raw), matched_people(raw))
+
+
 # ------------------------------------------------------ employers by domain
 def company_core(name: Column) -> Column:
     """A company's name without its legal form, for comparing."""

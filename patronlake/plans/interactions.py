@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronlake.functions.contact import is_valid_email, normalize_email
 from patronlake.functions.dates import utc_date
-from patronlake.operators.core import latest_per_key
+from patronlake.operators.core import dense_keys, latest_per_key
 from patronlake.plans.events import person_id
 from patronlake.plans.forms import form_submissions
 from patronlake.plans.identity import identity_records
@@ -68,6 +68,21 @@ def person_interactions(spark, root: str) -> DataFrame:
     return SnapshotTable(spark, fresh_path(spark, "person-interactions")).publish(rows)
 
 
+# -------------------------------------------------------------- person keys
+def interaction_keys(interactions: DataFrame, records: DataFrame) -> DataFrame:
+    """The integer key of the person behind every interaction; NULL where identity records lack the person.
+
+    Keys number the persons with a valid e-mail in the order of their ids.
+    """
+    persons = records.select(person_id(F.col("email")).alias("unified_contact_id")).where("unified_contact_id IS NOT NULL").distinct()
+    keys = dense_keys(persons, "unified_contact_id", "contact_key")
+    return interactions.join(keys, "unified_contact_id", "left").select("kind", "source_id", "contact_key")
+
+
+def fact_contact_keys(spark, root: str) -> DataFrame:
+    return interaction_keys(person_interactions(spark, root), identity_records(spark, root))
+
+
 # -------------------------------------------------------------- attribution
 def attributed_revenue(raw: RawTables, orders: DataFrame, window_days: int = 90) -> DataFrame:
     """Completed sales credited to the sender of the message that the buyer clicked last before buying.

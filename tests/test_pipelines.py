@@ -136,6 +136,14 @@ def test_no_python_udf_and_no_cartesian_product(spark, sf001):
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # From the base table up, the wide rows are shuffled once.
+    node, shuffles = df._jdf.queryExecution().executedPlan().inputPlan(), 0
+    while node.children().nonEmpty():
+        shuffles += node.nodeName() == "Exchange"
+        node = node.children().head()
+    assert shuffles <= 1
+    assert df.where("directory_job_title IS NOT NULL").count() > 0 and df.where("investments_made > 0").count() > 0
+    assert df.where("platform_last_seen IS NOT NULL").count() > 0 and df.where("company_revenue IS NOT NULL").count() > 0
     tiers = {r[0] for r in df.select("engagement_tier").distinct().collect()}
     assert {"hot", "engaged", "passive", "dormant"} <= tiers
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from patronlake.functions import taxonomy, text
+from patronlake.functions import location, taxonomy, text
 from patronlake.plans.forms import canonical_field
 
 CASES = [
@@ -30,7 +30,20 @@ CASES = [
     (text.normalize_designation, {
         "cofounder and ceo": "Co-Founder & CEO", "Founder/CEO": "Founder & CEO", "chief people officer": "CHRO", "vp b2b sales": "VP B2B Sales",
         "5 years": None, '["Founder","CEO"]': None, "self employed": None}),
-    (text.scrub_company_name, {"Freelancer": None, "Startup": None, "0": None, "Founder": None, "Zennex Labs": "Zennex Labs"}),
+    (text.scrub_company_name, {
+        "Freelancer": None, "Startup": None, "0": None, "Founder": None, "Unemployed": None, "www.abc.in": None, "HP": None, "CTO": None,
+        "Consultant": None, "cofounder and ceo": None, "Zennex Labs": "Zennex Labs", "Startup Labs": "Startup Labs"}),
+    (taxonomy.product_canonical_name, {
+        "Plus 3 Year Membership": "Plus Membership", "Report Addon - Fintech": "Report Addon", "Test Product": "Test",
+        "Select Pass": "Select Pass", "": "Unknown"}),
+    (location.normalize_country, {
+        "IN": "India", "IND": "India", "india": "India", "UAE": "United Arab Emirates", "AE": "United Arab Emirates", "uk": "United Kingdom",
+        "USA": "United States", "SG": "Singapore", "PRT": "Portugal", "timor-leste": "Timor-Leste", "n/a": None}),
+    (location.normalize_state, {
+        "TN": "Tamil Nadu", "TS": "Telangana", "TG": "Telangana", "HR": "Haryana", "karnataka": "Karnataka", "NA": None,
+        "jammu and kashmir": "Jammu and Kashmir", "Dubai": "Dubai"}),
+    (location.normalize_city, {
+        "Poona": "Pune", "BLR": "Bengaluru", "Cochin": "Kochi", "delhi ncr": "Delhi NCR", "San Francisco": "San Francisco", "-": None}),
 ]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.functions.contact import is_valid_email, normalize_email
@@ -21,10 +21,11 @@ MONEY = "decimal(18,2)"
 
 
 # ------------------------------------------------------ engagement platform
+EXPORT_EMAILS = ("email_standard", "work_email", "personal_email", "plus_email", "secondary_email")
+
+
 def engagement_profiles(export: DataFrame) -> DataFrame:
     """The profile seen last for each e-mail of the engagement platform, all values from that one row."""
-    emails = [F.col(c) for c in ("email_standard", "work_email", "personal_email", "plus_email", "secondary_email")]
-    email = F.lower(F.trim(F.coalesce(*[F.when(F.trim(e) != "", e) for e in emails])))
     kept = ["user_creation_source", "install_status", "reachability_push", "reachability_push_android", "reachability_push_ios",
             "reachability_push_web", "email_opt_in_status", "hard_bounce", "spam", "unsubscribe", "sms_subscription_status",
             "web_push_subscription_status", "whatsapp_subscription_status", "last_known_city", "last_known_state",
@@ -33,8 +34,15 @@ def engagement_profiles(export: DataFrame) -> DataFrame:
     def number(c: str, pattern: str, kind: str):
         return F.when(F.trim(c).rlike(pattern), F.trim(c)).try_cast(kind).alias(c)
 
-    rows = export.select(email.alias("email"), "id", "first_seen", "last_seen", number("ltv", r"^-?[0-9]+([.][0-9]+)?$", "double"),
-                         *[number(c, "^-?[0-9]+$", "bigint") for c in ("no_of_sessions", "no_of_conversions")], *kept)
+    return last_seen_profiles(export, [number("ltv", r"^-?[0-9]+([.][0-9]+)?$", "double"),
+                                       *[number(c, "^-?[0-9]+$", "bigint") for c in ("no_of_sessions", "no_of_conversions")], *kept])
+
+
+def last_seen_profiles(export: DataFrame, values: list[Column | str]) -> DataFrame:
+    """``values`` of the export row seen last per e-mail, the greater id where two were seen at once."""
+    emails = [F.col(c) for c in EXPORT_EMAILS]
+    email = F.lower(F.trim(F.coalesce(*[F.when(F.trim(e) != "", e) for e in emails])))
+    rows = export.select(email.alias("email"), "id", "first_seen", "last_seen", *values)
     return latest_per_key(rows.where("email IS NOT NULL"), ["email"], ["last_seen", "id"], [c for c in rows.columns if c not in ("email", "id")])
 
 

@@ -171,7 +171,8 @@ def flatten_form_responses(responses: DataFrame, answers: DataFrame, questions:
         for i, alias in enumerate(aliases):
             cond = (low == alias) & F.col("value").isNotNull() & (F.col("value") != "")
             rank = F.when(cond, F.lit(i)) if rank is None else rank.when(cond, F.lit(i))
-        picks.append(F.min_by(F.col("value"), rank).alias(column))
+        # Labels that differ only in case or spaces are tried in order of their spelling.
+        picks.append(F.min_by(F.col("value"), F.when(rank.isNotNull(), F.struct(rank, F.col("label")))).alias(column))
     wide = per_label.groupBy("response_id").agg(
         *picks, F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "value")))))
         .alias("all_answers_json"))

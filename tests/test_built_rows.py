@@ -12,6 +12,7 @@ from patronlake.plans import companies, contacts, events, identity, marketing
 from patronlake.sources.landing import flatten_payments
 from patronlake.sources.sinks import sink_partitioned
 from patronlake.session import fresh_path
+from patronlake.sources.raw import RawTables
 
 EVENTS = ("unified_contact_id string, franchise string, edition_year int, role string, is_paid boolean, is_program boolean, "
           "interaction_date date, revenue_paid decimal(18,2), revenue_refunded decimal(18,2)")
@@ -105,7 +106,7 @@ def test_a_day_with_most_rows_is_written_by_several_tasks(spark):
 
 
 def test_linkedin_addresses_survive_in_source_order(spark, sf0001):
-    golden = contacts.contacts_golden_record(spark, sf0001)
+    golden = contacts.golden_records_from(RawTables(spark, sf0001))
     assert golden.where("linkedin_url IS NOT NULL").count() > 0
     assert golden.where("lower(linkedin_url) NOT LIKE '%linkedin.com/%'").count() == 0
 
@@ -129,3 +130,32 @@ def test_companies_without_dated_rounds_or_profit(spark):
         "company_id long, kind string, as_of date, revenue decimal(18,2), profit decimal(18,2), _tb1 long, _tb2 long")
     assert sorted((r.company_id, r.revenue, r.is_profitable) for r in companies.preferred_statement(statements).collect()) == [
         (1, Decimal(1), False), (2, Decimal(4), True)]
+
+
+def test_surveys_and_the_engagement_platform_fill_gaps(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    # Invented answers, one set for every website account.
+    surveys = raw.site_users.selectExpr(
+        "user_email AS email", "CAST(NULL AS STRING) AS work_email", "user_registered AS submitted_at", "CAST(ID AS STRING) AS response_id",
+        "'Asha' AS first_name", "'Rao' AS last_name", "'Surveyed Works' AS company_name", "'Analyst' AS designation", "'Senior' AS seniority",
+        "'Dairy' AS sector", "'linkedin.com/in/asha-rao' AS linkedin_url", "'Poona' AS city")
+    without = contacts.golden_records_from(raw).select("email", F.col("company_name").alias("known"), F.col("city").alias("known_city"))
+    both = contacts.golden_records_from(raw, survey_responses=surveys).join(without, "email").cache()
+    assert both.where("company_name = 'Surveyed Works'").count() > 0 and both.where("industry = 'Dairy'").count() > 0
+    # Website, marketing and store values come before an answer.
+    assert both.where("company_name = known").count() > 0 and both.where("known_city IS NOT NULL AND city = known_city").count() > 0
+
+
+def test_newest_survey_and_last_seen_profile_count(spark):
+    new, old = dt.datetime(2025, 5, 1), dt.datetime(2024, 5, 1)
+    answers = ", ".join(f"{c} string" for c in contacts.SURVEY_ANSWERS)
+    surveys = spark.createDataFrame([
+        ("A@b.in", None, old, "9", *["old"] * 8), ("a@b.in ", "x@y.in", new, "1", *["new"] * 8), ("", "w@b.in", None, "2", *[None] * 8),
+        (None, None, new, "3", *["lost"] * 8)], f"email string, work_email string, submitted_at timestamp, response_id string, {answers}")
+    assert {r.email: r.company_name for r in contacts.survey_profile_per_email(surveys).collect()} == {"a@b.in": "new", "w@b.in": None}
+    columns = ["id", "email_standard", "work_email", "personal_email", "plus_email", "secondary_email", "linkedin_profile_url",
+               "last_known_city", "last_known_state", "last_known_country"]
+    export = spark.createDataFrame([
+        ("1", "", None, "P@q.in", None, None, "l1", "Pune", None, "IN", old, new), ("2", "p@q.in", "", None, None, None, "l2", None, None, None, old, None)],
+        ", ".join(f"{c} string" for c in columns) + ", first_seen timestamp, last_seen timestamp")
+    assert [(r.email, r.linkedin_url, r.city) for r in contacts.platform_profile_per_email(export).collect()] == [("p@q.in", "l1", "Pune")]

@@ -1,11 +1,11 @@
 """Finding licence notices by how well known wordings help to compress them.
 
-The surroundings of words on licences or rights are cut out as blocks. Wherever a block
-shares a run of words with a licence's wording, the two are compared word by
-word: most of the wording must be there, and no number may differ, since
-versions make different licences. Where several licences fit the same place, it
-is compressed by zstandard alone and with each one's wordings as a raw
-dictionary; the licence that saves the most bytes is reported.
+The surroundings of words on licences or rights are cut out as blocks. Each block
+is compressed by zstandard alone and with every licence's wordings as a raw
+dictionary; the licences that save bytes are its candidates. They are confirmed
+by comparing words: most of a wording must be there, and no number may differ,
+since versions make different licences. Where several confirmed licences claim
+the same place, the one that saves the most bytes there is reported.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from patronlake.llm.tables import read_table
 LEAST_COVERED = 0.8
 # No part of a wording is further from a cue, indented lines included.
 CONTEXT_CHARS = 500
+# Long blocks are compressed in overlapping pieces, so that one notice in them still shows.
+PIECE_CHARS = 2000
 _CUES = re.compile(r"licen[cs]|copyright|rights|permission|redistribut|unencumbered", re.IGNORECASE)
 _WORDS = re.compile(r"\w+")
 _CLOSING = re.compile(r"[^\w\s]*")
@@ -72,6 +74,16 @@ class LicenseMatcher:
         data = notice.encode()
         return len(self._plain.compress(data)) - len(self._primed[name].compress(data))
 
+    def candidates(self, block: str) -> list[str]:
+        """The licences whose wordings help to compress a piece of the block, those that save the most first."""
+        best: dict[str, int] = {}
+        for start in range(0, max(len(block) - PIECE_CHARS // 2, 1), PIECE_CHARS // 2):
+            data = block[start:start + PIECE_CHARS].encode()
+            alone = len(self._plain.compress(data))
+            for name, primed in self._primed.items():
+                best[name] = max(best.get(name, 0), alone - len(primed.compress(data)))
+        return sorted((name for name, saved in best.items() if saved > 0), key=lambda name: (-best[name], name))
+
     def compare(self, words: Sequence[str], wording: Sequence[str]) -> tuple[int, int, float, str] | None:
         """Where the wording lies in ``words``, how much of it is there, and what differs; None where a number does."""
         steps = SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()
@@ -90,10 +102,13 @@ class LicenseMatcher:
     def find(self, text: str) -> Iterator[tuple[int, int, str, int, float, str]]:
         """Confirmed notices: start, length, licence, bytes saved, share of its wording, differing words."""
         for start, end in candidate_blocks(text):
+            likely = self.candidates(text[start:end])
+            if not likely:
+                continue
             places = [m.span() for m in _WORDS.finditer(text, start, end)]
             words = [text[a:b].lower() for a, b in places]
             shifts = {(n, at - i) for length, runs in self._runs.items() for at in range(len(words) - length + 1)
-                      for n, i in runs.get(tuple(words[at:at + length]), ())}
+                      for n, i in runs.get(tuple(words[at:at + length]), ()) if self._wordings[n][0] in likely}
             fitting = set()
             for n, shift in shifts:
                 name, wording = self._wordings[n]

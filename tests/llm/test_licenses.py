@@ -3,7 +3,7 @@ from __future__ import annotations
 import textwrap
 
 from corpus_rows import DOCUMENTS
-from patronlake.llm.licenses import LICENSE_WORDINGS, find_licenses
+from patronlake.llm.licenses import LICENSE_WORDINGS, LicenseMatcher, find_licenses
 
 
 def found(spark, texts):
@@ -51,3 +51,19 @@ def test_headers_and_full_texts_are_told_apart_in_wrapped_comments(spark):
                  "later version.")
     assert [(r.doc_id, r.license, r.covered) for r in found(spark, texts)] == [
         (i, name, 1.0) for i, name in enumerate([*names, "GPL-3.0"])]
+
+
+def test_compression_picks_every_licence_that_its_wording_confirms():
+    matcher = LicenseMatcher(LICENSE_WORDINGS)
+    for name, texts in LICENSE_WORDINGS.items():
+        for wording in texts:
+            noise = " ".join(f"word{i * 7919 % 1009}" for i in range(400))
+            for block in (wording, f"{noise}\n{wording}\n{noise}", f"{noise * 5} {wording}"):
+                assert name in matcher.candidates(block)
+    assert matcher.candidates("") == []
+
+
+def test_no_documents_and_repeated_ones(spark):
+    empty = spark.createDataFrame([], DOCUMENTS)
+    assert find_licenses(empty).count() == 0
+    assert [r.license for r in found(spark, ["Released under the MIT License."] * 2)] == ["MIT", "MIT"]

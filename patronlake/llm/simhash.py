@@ -109,7 +109,8 @@ def similar_fingerprints(prints: DataFrame) -> DataFrame:
     homes = _at_anchors(prints, visiting=False).withColumnRenamed("print", "a")
     visits = _at_anchors(prints, visiting=True).withColumnRenamed("print", "b")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS
-    return homes.join(visits, (homes["anchor"] == visits["anchor"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
+    # Each fingerprint makes dozens of visits, so the small file it comes from says nothing about the size of a side.
+    return homes.hint("merge").join(visits, (homes["anchor"] == visits["anchor"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

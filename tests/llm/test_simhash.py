@@ -72,3 +72,8 @@ def test_documents_equal_a_plain_comparison(spark):
     left = one_of_each(df)
     assert left.columns == df.columns and left.count() == len(first)
     assert near_duplicates(df.where("false")).count() == 0
+
+
+def test_visits_to_anchors_are_not_broadcast(spark, capsys):
+    similar_fingerprints(spark.range(3).toDF("simhash")).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out

@@ -7,6 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patronlake.operators import core
+from patronlake.session import fresh_path
+from patronlake.sources.sinks import list_files, sink_csv_export
 
 
 def test_pivot_keeps_greatest_value_and_aliases(spark):
@@ -64,3 +66,11 @@ def test_checks_count_repeated_values_and_nulls(spark):
     u, n = core.check_column(df, "t", "k", ["unique", "not_null"]).collect()
     assert (u["check"], u["violations"]) == ("unique", 1)
     assert (n["check"], n["violations"]) == ("not_null", 2)
+
+
+def test_csv_export_makes_its_rows_in_many_tasks(spark):
+    path = fresh_path(spark, "exports", "parts")
+    sink_csv_export(spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("task")), path)
+    assert sum(name.endswith(".csv") for name in list_files(spark, path)) == 1
+    rows = spark.read.option("header", "true").csv(path).collect()
+    assert len(rows) == 40 and {r["task"] for r in rows} == {"0", "1", "2", "3"}

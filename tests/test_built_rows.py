@@ -71,6 +71,16 @@ def test_portfolios_name_the_companies(spark):
     assert [tuple(r) for r in companies.person_portfolio(investors, made, rounds).collect()] == [("1", "Asha", 3, ["Acme", "Bolt"])]
 
 
+def test_portfolios_of_many_files_are_dealt_to_more_tasks(spark, capsys):
+    investors = spark.createDataFrame([("P-1", "Asha")], "investor_id string, name string")
+    made = spark.range(0, 60, 1, 6).selectExpr("concat('r', id) AS round_id", "'P-1' AS investor_id")
+    rounds = spark.range(60).selectExpr("concat('r', id) AS round_id", "concat('c', id % 2) AS company_name")
+    got = companies.person_portfolio(investors, made, rounds)
+    got.explain()
+    assert "hashpartitioning(round_id" in (plan := capsys.readouterr().out) and ", 96)" in plan
+    assert [tuple(r) for r in got.collect()] == [("1", "Asha", 60, ["c0", "c1"])]
+
+
 def test_shared_phone_of_many_records_is_one_person(spark):
     schema = "source_system string, source_id string, email string, phone string, first_name string, last_name string, company_name string"
     rows = [("forms", str(i), None, "9876543210", None, None, None) for i in range(300)]

@@ -68,6 +68,11 @@ def test_checks_count_repeated_values_and_nulls(spark):
     assert (n["check"], n["violations"]) == ("not_null", 2)
 
 
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    small, large = spark.range(0, 100, 1, 2), spark.range(0, 100, 1, 6)
+    assert core.shuffle_tasks(small) == 32 and core.shuffle_tasks(small, large) == 96
+
+
 def test_csv_export_makes_its_rows_in_many_tasks(spark):
     path = fresh_path(spark, "exports", "parts")
     sink_csv_export(spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("task")), path)

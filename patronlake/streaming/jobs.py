@@ -38,9 +38,10 @@ def run_available(stream_writer) -> None:
         raise query.exception()
 
 
-def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int,
+                 bytes_per_batch: int | None = None) -> DataFrame:
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 # ----------------------------------------------------------- CRM contacts
@@ -124,15 +125,19 @@ def daily_engagement(state: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ store orders
 def stream_store_order_files(spark: SparkSession, folder: str, schema: T.StructType, checkpoint: str,
-                             table_root: str, files_per_batch: int = 1) -> DataFrame:
+                             table_root: str, files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """Upsert store order lines as export files arrive.
 
     The file source's checkpoint records every processed file, so none is
     applied twice; each micro-batch is typed, deduplicated and merged with the
     newest load winning (by load time, not by arrival), so the final table is
     the same whatever order the files arrive in.
+
+    With ``bytes_per_batch`` a micro-batch takes files up to that size in all
+    instead of a number of files. Shops export many small files, and each
+    micro-batch costs seconds, so a backlog then takes time by its size.
     """
-    lines = _file_stream(spark, folder, schema, files_per_batch)
+    lines = _file_stream(spark, folder, schema, files_per_batch, bytes_per_batch)
     table = ChangeTable(spark, table_root, lambda rows: merge_store_orders(None, rows.drop("_batch")))
 
     def land(batch: DataFrame, batch_id: int) -> None:

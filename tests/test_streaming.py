@@ -3,11 +3,13 @@ restart over the same checkpoint neither loses nor double-counts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from patronlake.operators.core import latest_per_key
 from patronlake.plans import crm, marketing
-from patronlake.sources.landing import merge_store_orders, type_store_lines
+from patronlake.sources.landing import STORE_TEXT_COLUMNS, merge_store_orders, type_store_lines
 from patronlake.sources.raw import RawTables
 from patronlake.sources.sinks import ChangeTable
 from patronlake.streaming import jobs
@@ -70,6 +72,20 @@ def test_store_stream_equals_batch_upsert(spark, sf001, tmp_path):
     assert _same(streamed, merge_store_orders(None, type_store_lines(lines)))
 
 
+def test_store_stream_batches_follow_the_size_of_the_files_not_their_number(spark, tmp_path):
+    # Made-up order lines: each of 40 small export files holds a newer load of one line.
+    row = {c: None for c in STORE_TEXT_COLUMNS} | {"source_store": "shop", "product_id": "1"}
+    rows = [row | {"order_id": str(i % 4), "quantity": str(i), "_file_name": f"f{i:02d}", "_ingested_at": dt.datetime(2024, 1, 1 + i % 28, i // 28)}
+            for i in range(40)]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in STORE_TEXT_COLUMNS) + ", _ingested_at timestamp")
+    lines.repartition("_file_name").write.partitionBy("_file_name").parquet(f"{tmp_path}/in")
+    schema = lines.drop("_file_name").schema.add("_file_name", "string")
+    size = sum(f.stat().st_size for f in (tmp_path / "in").rglob("*.parquet"))
+    streamed = jobs.stream_store_order_files(spark, f"{tmp_path}/in", schema, f"{tmp_path}/ck", f"{tmp_path}/t", bytes_per_batch=size // 2)
+    assert _same(streamed, merge_store_orders(None, type_store_lines(lines)))
+    assert 2 <= len([p for p in (tmp_path / "ck" / "commits").iterdir() if p.name.isdigit()]) <= 4
+
+
 def test_batches_write_only_their_rows_and_repeats_change_nothing(spark, tmp_path):
     table = ChangeTable(spark, str(tmp_path / "t"), lambda rows: latest_per_key(rows, ["k"], ["_batch"]), compact_after=3)
     assert table.read() is None

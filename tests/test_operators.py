@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patronlake.operators import core
+from patronlake.plans.warehouse import Warehouse
 from patronlake.session import fresh_path
-from patronlake.sources.sinks import list_files, sink_csv_export
+from patronlake.sources.sinks import SnapshotTable, list_files, sink_csv_export
 
 
 def test_pivot_keeps_greatest_value_and_aliases(spark):
@@ -79,3 +83,14 @@ def test_csv_export_makes_its_rows_in_many_tasks(spark):
     assert sum(name.endswith(".csv") for name in list_files(spark, path)) == 1
     rows = spark.read.option("header", "true").csv(path).collect()
     assert len(rows) == 40 and {r["task"] for r in rows} == {"0", "1", "2", "3"}
+
+
+def test_tables_that_do_not_need_each_other_are_published_together(spark, monkeypatch, tmp_path):
+    both, publish = threading.Barrier(2, timeout=60), SnapshotTable.publish
+    monkeypatch.setattr(SnapshotTable, "publish", lambda table, df: both.wait() >= 0 and publish(table, df))
+    warehouse = Warehouse(spark, str(tmp_path))
+    three, five = warehouse.publish_all({"three": spark.range(3), "five": spark.range(5)})
+    assert (three.count(), five.count(), warehouse.counts) == (3, 5, {"three": 3, "five": 5})
+    monkeypatch.setattr(SnapshotTable, "publish", lambda table, df: publish(table, df.select("missing")))
+    with pytest.raises(AnalysisException):
+        warehouse.publish_all({"three": three, "five": five})
